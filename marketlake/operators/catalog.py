@@ -36,15 +36,17 @@ def merge_records(records: DataFrame, order: str = "order", columns: Sequence[st
     """
     id_col = "canonical_item_id"
     types = dict(records.dtypes)
-    rows = records.where(~is_missing(F.col(id_col)))
-    aggs = []
+    aggs = [F.max(is_missing(F.col(id_col)).cast("int")).alias("_no_id")]
     for c in columns:
         if c == id_col:
             continue
         present = _present(F.col(c), types[c])
         aggs.append(F.min_by(F.col(c), F.when(present, F.col(order))).alias(c))
-    merged = rows.groupBy(id_col).agg(*aggs)
-    return merged.select(*columns)
+    # Rows without an id are grouped too and dropped after aggregation: a
+    # filter on the derived id before it would be pushed down and inlined
+    # into every upstream projection.
+    merged = records.groupBy(id_col).agg(*aggs)
+    return merged.where(F.col("_no_id") == 0).select(*columns)
 
 
 def listing_order() -> Column:
@@ -141,7 +143,7 @@ def build_catalog(listings: DataFrame) -> DataFrame:
         F.struct(F.col("source"), F.col("dump_id"), F.col("position")).alias("order"),
         name.alias("name"),
         key.alias("key"),
-    ).where(F.col("name").isNotNull())
+    )
     df = with_parsed_name(df, "name", prefix="_p_")
     df = with_item_id(
         df,
@@ -152,7 +154,8 @@ def build_catalog(listings: DataFrame) -> DataFrame:
         F.col("_p_wear"),
         F.col("_p_is_stattrak"),
         F.col("_p_is_souvenir"),
-    ).where(F.col("canonical_item_id").isNotNull())
+    )
+    df = df.withColumn("canonical_item_id", F.when(F.col("name").isNotNull(), F.col("canonical_item_id")))
     first = F.struct(
         F.col("_p_weapon").alias("weapon"),
         F.col("_p_skin").alias("skin_name"),
@@ -162,10 +165,13 @@ def build_catalog(listings: DataFrame) -> DataFrame:
         F.col("name").alias("name"),
     )
     merged = df.groupBy("canonical_item_id").agg(
+        F.max(F.col("canonical_item_id").isNull().cast("int")).alias("_no_id"),
         F.min_by(first, F.col("order")).alias("_first"),
         F.max_by(F.col("key"), F.when(F.col("key").isNotNull(), F.col("order"))).alias("_key"),
     )
-    return merged.select(
+    # Nameless listings and empty slugs share the null id and are dropped
+    # after aggregation (see merge_records for why not before).
+    return merged.where(F.col("_no_id") == 0).select(
         "canonical_item_id",
         F.col("_first.weapon").alias("weapon"),
         F.col("_first.skin_name").alias("skin_name"),
