@@ -95,14 +95,14 @@ def series_fences(spark: SparkSession, root: str) -> DataFrame:
     return H.curate_history(observations(spark, root)).fences.select(*SERIES_KEY, "q1", "q3", "lower_fence", "upper_fence")
 
 
-def curated_with_partitions(spark: SparkSession, root: str) -> DataFrame:
+def add_partition_columns(spark: SparkSession, root: str) -> DataFrame:
     """Curated rows with storage partition values (run date, source, run id, category)."""
-    from marketlake.operators.partitions import add_partition_columns
+    from marketlake.operators.partitions import STORED_HISTORY_COLUMNS, add_partition_columns as with_partitions
 
     obs = observations(spark, root)
     runs = read_table(spark, root, "extraction_runs")
     curated = H.curate_history(obs).curated
-    return add_partition_columns(curated, runs)
+    return with_partitions(curated.select(*STORED_HISTORY_COLUMNS), runs)
 
 
 def order_columns(df: DataFrame, columns: list[str]) -> DataFrame:
