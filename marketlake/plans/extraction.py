@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators import outcomes as O
 from marketlake.sources import responses as S
 from marketlake.tables import read_table
 
@@ -36,3 +37,75 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 def normalize_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every element at every declared path, typed, with a per-element error."""
     return S.normalize_observations(responses(spark, root))
+
+
+def parsed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses with their points parsed and judged; bodies and headers dropped."""
+    r = responses(spark, root).select(
+        "response_id", "run_id", "source", "item_id", "attempt", "url", "status_code", "body", "captured_at"
+    )
+    parsed = S.parse_responses(r).drop("json_points", "inline_points")
+    return O.judged_responses(parsed)
+
+
+def chosen_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The deciding response of every job."""
+    return O.choose_responses(parsed_responses(spark, root))
+
+
+def clean_points(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed points with usable prices and normalized currency."""
+    return O.clean_points(ingest_responses(spark, root))
+
+
+def classify_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Success or failure of every job, with attempts, reason and times."""
+    return O.classify_outcomes(chosen_responses(spark, root))
+
+
+def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Deciding response of every failed job, with its body."""
+    return O.quarantine_failures(chosen_responses(spark, root), responses(spark, root))
+
+
+def build_history(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price history of every run from its successful jobs."""
+    return O.build_history(chosen_responses(spark, root))
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Job counts per run and source, with run totals, duration and success rate."""
+    outcomes = O.classify_outcomes(chosen_responses(spark, root))
+    return O.run_metrics(outcomes, read_table(spark, root, "extraction_runs"))
+
+
+def _gate(spark: SparkSession, root: str) -> DataFrame:
+    chosen = chosen_responses(spark, root)
+    runs = read_table(spark, root, "extraction_runs")
+    metrics = O.run_metrics(O.classify_outcomes(chosen), runs)
+    return O.quality_gate(metrics, O.build_history(chosen), runs)
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or fail per run, with ordered reasons."""
+    return _gate(spark, root)
+
+
+def final_run_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """The standing iteration of every extraction request."""
+    return O.final_run_verdict(read_table(spark, root, "extraction_runs"), _gate(spark, root))
+
+
+def failure_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed jobs per run, source, reason and final status code."""
+    return O.failure_reason_summary(chosen_responses(spark, root))
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and marketplace: jobs, successes and delivered points."""
+    return O.source_coverage(chosen_responses(spark, root))
+
+
+def normalize_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's requested marketplaces, cleaned, or the reason it is rejected."""
+    return O.normalize_sources(read_table(spark, root, "extraction_runs"))
