@@ -332,6 +332,7 @@ def curate_history(
     series_key: Sequence[str] = SERIES_KEY,
     observation_key: Sequence[str] = OBSERVATION_KEY,
     whisker_width: float = 1.5,
+    order: Sequence[str] = ("seq",),
 ) -> Curated:
     """Curated layer: valid rows, first row per observation, prices clipped per series.
 
@@ -339,7 +340,7 @@ def curate_history(
     checked against the contract again; a violation stops the job.
     """
     checked = validate_history(df)
-    kept = drop_duplicates(checked.valid, observation_key)
+    kept = drop_duplicates(checked.valid, observation_key, order)
     fences = series_fences(kept, series_key, whisker_width)
     joined = attach_fences(kept, fences, list(series_key))
     clipped = joined.withColumn(
