@@ -321,3 +321,34 @@ def extract_until_pass(spark: SparkSession, root: str) -> DataFrame:
     t = _run_tables(spark, root)
     W.write_run_reports(run_reports(t["runs"], t["metrics"], t["gate"], t["verdict"]), path)
     return t["verdict"]
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def stream_price_responses(spark: SparkSession, root: str, restarts: int = 1) -> DataFrame:
+    """Stream the captured responses into raw history, restarting from the checkpoint.
+
+    The stream is run to the end of its input, then started again from its
+    checkpoint ``restarts`` times (a restart finds nothing new and changes
+    nothing); the maintained history is returned.
+    """
+    from marketlake.streaming.ingest import read_stream_history, stream_price_responses as start
+
+    path = work_folder(spark, "stream-responses")
+    for _ in range(1 + max(0, restarts)):
+        start(spark, root, f"{path}/out", f"{path}/checkpoint", file_glob="price_responses.parquet").awaitTermination()
+    return read_stream_history(spark, f"{path}/out").select(
+        "run_id", "timestamp_utc", "source", "canonical_item_id", "price", "currency", "price_basis", "volume",
+        "availability", "response_id", "position",
+    )
+
+
+def stream_curate_history(spark: SparkSession, root: str, restarts: int = 1) -> DataFrame:
+    """Stream raw history into the curated layer, restarting from the checkpoint; return it."""
+    from marketlake.streaming.ingest import read_stream_curated, stream_curate_history as start
+
+    path = work_folder(spark, "stream-curate")
+    for _ in range(1 + max(0, restarts)):
+        start(spark, root, f"{path}/out", f"{path}/checkpoint", file_glob="price_observations.parquet").awaitTermination()
+    return read_stream_curated(spark, f"{path}/out")
