@@ -68,7 +68,7 @@ def test_validation_rules_and_violations(spark):
     v = {(r.seq, r.rule): r.value for r in H.history_violations(df).collect()}
     assert v[(2, "price_valid")] == "NaN"
     assert v[(4, "timestamp_not_null")] is None
-    with pytest.raises(Exception, match="timestamp_not_null|source_allowed"):
+    with pytest.raises(Exception, match="history contract violated: rule"):
         H.validate_history(df, strict=True).valid.collect()
 
 
