@@ -84,10 +84,9 @@ def backfill_catalog(listing_records: DataFrame, external_records: DataFrame, lo
 def latest_dumps(pages: DataFrame) -> DataFrame:
     """Newest usable dump per source: greatest capture time, then greatest id.
 
-    Usable means status 200, valid JSON and a non-null document (an envelope
-    whose payload is null carries no listings).
+    Usable means status 200 and valid JSON.
     """
-    usable = pages.where((F.col("status_code") == 200) & F.col("valid") & F.col("document").isNotNull())
+    usable = pages.where((F.col("status_code") == 200) & F.col("valid"))
     ordering = F.struct(F.col("captured_at_utc"), F.col("dump_id"))
     return usable.groupBy("source").agg(
         F.max_by(F.struct("dump_id", "captured_at_utc"), ordering).alias("_d")

@@ -93,11 +93,15 @@ def records(listings: DataFrame) -> DataFrame:
         first_text(item, ("asset_id", "item_id", "id")).alias("asset_id"),
         loose_number(field(listing, "price")).alias("sample_price"),
         loose_text(field(item, "type")).alias("raw_type"),
+        loose_text(field(item, "item_name")).alias("_given_item_name"),
+        loose_text(field(item, "type_name")).alias("_given_type_name"),
         truthy(field(item, "is_stattrak")).alias("_item_stattrak"),
         truthy(field(item, "is_souvenir")).alias("_item_souvenir"),
     )
     df = with_parsed_name(df, "market_name", prefix="_p_")
-    df = with_classification(df, F.col("market_name"), F.col("item_name"), F.col("type_name"))
+    # Types come from the same inputs as classify_items: the market name and
+    # the item's own item_name and type_name, not the filled-in columns.
+    df = with_classification(df, F.col("market_name"), F.col("_given_item_name"), F.col("_given_type_name"))
     is_weapon = F.col("object_type") == "weapon"
     df = df.select(
         "*",
