@@ -219,9 +219,12 @@ def inline_points(text: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), parsed)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses_per_row(responses: DataFrame) -> DataFrame:
     """Add ``json_points``, ``inline_points`` and ``points`` (the points used) to each response.
 
+    Needs no shuffle, but evaluates layouts inside higher-order functions;
+    :func:`parse_responses` gives the same result faster.
+
     ``json_points`` come from the first matching JSON layout of the source
     (status below 400, valid UTF-8 JSON body); ``inline_points`` from the
     embedded series of steam pages (status below 400); ``points`` are the
@@ -348,3 +351,154 @@ def normalize_observations(responses: DataFrame) -> DataFrame:
         F.when(~F.col("p.error").eqNullSafe(F.lit("not_an_object")), F.col("p.currency")).alias("currency"),
         F.col("p.error").alias("error"),
     )
+
+
+# Element-wise parsing -------------------------------------------------------
+#
+# The projection above parses layout arrays inside higher-order functions,
+# which Spark evaluates without generated code.  The version below explodes
+# every layout array into element rows, types each element with ordinary
+# (compiled) column expressions, and regroups the elements by response: a
+# layout matches when it has elements and all of them parsed.  A group is
+# one response, so its size is bounded by one captured body.
+
+_RESPONSE_KEEP: tuple[str, ...] = ("run_id", "source", "item_id", "attempt", "url", "status_code", "captured_at")
+
+
+def _layout_param(source: Column, slot: Column, pick, default):
+    """A per-(source, slot) value of the profiles as a CASE expression."""
+    expr = None
+    for name, profile in PROFILES.items():
+        for k, layout in enumerate(profile.layouts):
+            cond = (source == name) & (slot == k)
+            value = F.lit(pick(layout, profile))
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr.otherwise(F.lit(default))
+
+
+def _slot_arrays(source: Column, doc: Column) -> list[Column]:
+    slots = max(len(p.layouts) for p in PROFILES.values())
+    out = []
+    for k in range(slots):
+        expr = None
+        for name, profile in PROFILES.items():
+            if k >= len(profile.layouts):
+                continue
+            arr = F.try_variant_get(doc, f"$.{profile.layouts[k].path}", "array<variant>")
+            expr = F.when(source == name, arr) if expr is None else expr.when(source == name, arr)
+        out.append(expr)
+    return out
+
+
+def _typed_elements(rows: DataFrame) -> DataFrame:
+    """Type each exploded element under its (source, slot) layout; add ``ok``."""
+    source, slot, e = F.col("source"), F.col("slot"), F.col("element")
+    uses_created = _layout_param(source, slot, lambda lay, p: lay.timestamp_field == "created_at", False)
+    unit = _layout_param(source, slot, lambda lay, p: lay.unit, "seconds")
+    has_volume = _layout_param(source, slot, lambda lay, p: lay.volume_field is not None, False)
+    has_currency = _layout_param(source, slot, lambda lay, p: lay.currency_field is not None, False)
+    default_currency = _layout_param(source, slot, lambda lay, p: p.default_currency, "USD")
+
+    def get(key: str) -> Column:
+        return F.try_variant_get(e, f"$['{key}']", "variant")
+
+    obj = F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
+    df = rows.select(
+        "*",
+        obj.alias("_obj"),
+        F.when(uses_created, raw(get("created_at"))).otherwise(raw(get("timestamp"))).alias("_t"),
+        raw(get("price")).alias("_p"),
+        F.when(has_volume, raw(get("volume"))).alias("_v"),
+        F.when(has_currency, raw(get("currency"))).alias("_c"),
+        unit.alias("_unit"),
+        default_currency.alias("_default_currency"),
+    )
+    t_j, t_s = F.col("_t.j"), F.col("_t.s")
+    ts = (
+        F.when(F.col("_unit") == "milliseconds", timestamp_value(t_j, t_s, "milliseconds"))
+        .when(F.col("_unit") == "auto", timestamp_value(t_j, t_s, "auto"))
+        .otherwise(timestamp_value(t_j, t_s, "seconds"))
+    )
+    vol = volume_value(F.col("_v.j"), F.col("_v.s"))
+    df = df.select(
+        "*",
+        ts.alias("timestamp_utc"),
+        price_value(F.col("_p.j"), F.col("_p.s")).alias("price"),
+        vol.alias("_vol"),
+        currency_value(F.col("_c.j"), F.col("_c.s"), F.col("_default_currency")).alias("currency"),
+    )
+    ok = (
+        F.col("_obj")
+        & F.col("timestamp_utc").isNotNull()
+        & F.col("price").isNotNull()
+        & ~(F.col("_vol.present") & F.col("_vol.value").isNull())
+    )
+    return df.withColumn("ok", F.coalesce(ok, F.lit(False)))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add ``json_points``, ``inline_points`` and ``points`` (the points used) to each response.
+
+    ``json_points`` come from the first matching JSON layout of the source
+    (status below 400, valid UTF-8 JSON body); ``inline_points`` from the
+    embedded series of steam pages (status below 400); ``points`` are the
+    JSON points, falling back to the embedded series for steam.  Layout
+    elements are typed as rows and regrouped per response (one exchange
+    keyed by response id, moving element values but never bodies).  Keeps
+    response_id, run_id, source, item_id, attempt, url, status_code and
+    captured_at.
+    """
+    ok_status = F.col("status_code") < 400
+    text = F.col("body").cast("string")
+    inline_sources = [name for name, p in PROFILES.items() if p.inline_fallback]
+    pre = responses.select(
+        "response_id",
+        *_RESPONSE_KEEP,
+        F.when(ok_status & F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"),
+        F.when(ok_status & F.col("source").isin(*inline_sources), inline_points(F.make_valid_utf8(text))).alias(
+            "inline_points"
+        ),
+    )
+    arrays = _slot_arrays(F.col("source"), F.col("_doc"))
+    entries = [
+        F.struct(F.lit(-1).alias("slot"), F.lit(None).cast("array<variant>").alias("arr"), F.col("inline_points").alias("inline"))
+    ] + [
+        F.struct(F.lit(k).alias("slot"), arr.alias("arr"), F.lit(None).cast(pre.schema["inline_points"].dataType).alias("inline"))
+        for k, arr in enumerate(arrays)
+    ]
+    per_slot = pre.select("response_id", *_RESPONSE_KEEP, F.explode(F.array(*entries)).alias("_s"))
+    rows = per_slot.select(
+        "response_id",
+        *_RESPONSE_KEEP,
+        F.col("_s.slot").alias("slot"),
+        F.col("_s.inline").alias("_inline"),
+        F.posexplode_outer("_s.arr").alias("position", "element"),
+    )
+    typed = _typed_elements(rows)
+    point = F.struct(
+        F.col("position").cast("int").alias("position"),
+        F.col("timestamp_utc").alias("timestamp_utc"),
+        F.col("price").alias("price"),
+        F.col("_vol.value").alias("volume"),
+        F.col("currency").alias("currency"),
+    )
+    aggs = [F.first("_inline", ignorenulls=True).alias("inline_points")]
+    for k in range(len(arrays)):
+        here = (F.col("slot") == k) & F.col("element").isNotNull()
+        aggs += [
+            F.count_if(here).alias(f"_n{k}"),
+            F.coalesce(F.bool_and(F.when(here, F.col("ok"))), F.lit(True)).alias(f"_ok{k}"),
+            F.sort_array(F.collect_list(F.when(here, point))).alias(f"_pts{k}"),
+        ]
+    grouped = typed.groupBy("response_id", *_RESPONSE_KEEP).agg(*aggs)
+    chosen = None
+    for k in range(len(arrays)):
+        matched = (F.col(f"_n{k}") > 0) & F.col(f"_ok{k}")
+        value = F.col(f"_pts{k}")
+        chosen = F.when(matched, value) if chosen is None else chosen.when(matched, value)
+    out = grouped.withColumn("json_points", chosen)
+    out = out.withColumn(
+        "points",
+        F.coalesce(F.col("json_points"), F.when(F.col("source").isin(*inline_sources), F.col("inline_points"))),
+    )
+    return out.select("response_id", *_RESPONSE_KEEP, "json_points", "inline_points", "points")

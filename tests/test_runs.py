@@ -148,3 +148,22 @@ def test_read_catalog_forms_and_targets(spark):
     empty = spark.createDataFrame([(4,)], "file_id BIGINT")
     with pytest.raises(Exception, match="no valid target"):
         T.limit_targets(T.build_targets(read_catalog(files)), empty, 5).collect()
+
+
+def test_two_parsers_agree(spark):
+    rows = [
+        resp(1, "steam", "a", 1, 200, {"prices": [{"timestamp": 1_700_000_000, "price": 1}, {"timestamp": "bad", "price": 1}],
+                                      "history": [{"timestamp": "2026-01-02T03:00:00", "price": "2.5", "volume": " 7 "}]}),
+        resp(2, "csfloat", "b", 1, 200, {"data": [{"created_at": "2026-01-01T00:00:00Z", "price": 3}]}),
+        resp(3, "csfloat", "c", 1, 200, {"data": [{"timestamp": 1_700_000_000, "price": 3, "volume": ""}]}),
+        resp(4, "steam", "d", 1, 200, HTML),
+        resp(5, "steamdt", "e", 1, 200, {"data": {"history": []}, "history": [5, {"timestamp": 1, "price": 1}]}),
+        resp(6, "unknown", "f", 1, 200, {"prices": [{"timestamp": 1, "price": 1}]}),
+    ]
+    df = responses(spark, rows)
+    cols = ["response_id", "json_points", "inline_points", "points"]
+    a = {r.response_id: r for r in S.parse_responses(df).select(*cols).collect()}
+    b = {r.response_id: r for r in S.parse_responses_per_row(df).select(*cols).collect()}
+    assert a == b
+    assert [p.price for p in a[1].points] == [2.5] and a[1].points[0].volume == 7
+    assert a[3].points is None and a[5].points is None and a[6].points is None
