@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import outcomes as O
+from marketlake.session import work_folder
 from marketlake.sources import responses as S
 from marketlake.tables import read_table
 
@@ -53,6 +54,21 @@ def chosen_responses(spark: SparkSession, root: str) -> DataFrame:
     return O.choose_responses(parsed_responses(spark, root))
 
 
+def stored_chosen_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The deciding responses, written once for jobs that read them several times.
+
+    Outcomes, history, metrics, failures and reports all derive from this
+    narrow table (one row per job, bodies dropped); a job that writes
+    several of them runs several actions, each of which would otherwise
+    parse the responses again.  The
+    table is written under the shared ``spark.checkpoint.dir``, so it
+    survives the loss of executors and cuts the lineage.
+    """
+    path = work_folder(spark, "chosen-responses")
+    chosen_responses(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_points(spark: SparkSession, root: str) -> DataFrame:
     """Parsed points with usable prices and normalized currency."""
     return O.clean_points(ingest_responses(spark, root))

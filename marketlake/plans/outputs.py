@@ -18,7 +18,7 @@ from marketlake.operators import outcomes as O
 from marketlake.operators import reports as R
 from marketlake.operators.partitions import STORED_HISTORY_COLUMNS, add_partition_columns
 from marketlake.plans import catalog as catalog_plans
-from marketlake.plans.extraction import chosen_responses, responses
+from marketlake.plans.extraction import chosen_responses, responses, stored_chosen_responses
 from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS
 from marketlake.session import work_folder
 from marketlake.sinks import writers as W
@@ -187,7 +187,7 @@ def rerun_extraction_run(spark: SparkSession, root: str, run_id: str | None = No
 
 def _run_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     runs = read_table(spark, root, "extraction_runs")
-    chosen = chosen_responses(spark, root)
+    chosen = stored_chosen_responses(spark, root)
     outcomes = O.classify_outcomes(chosen)
     metrics = O.run_metrics(outcomes, runs)
     history = O.build_history(chosen)
