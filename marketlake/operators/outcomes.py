@@ -41,12 +41,12 @@ def usable_price(price: Column) -> Column:
 
 
 def clean_point_array(points: Column) -> Column:
-    """Points of an array with usable prices, currency stripped and upper-cased."""
-    kept = F.filter(points, lambda p: usable_price(p["price"]))
-    return F.transform(
-        kept,
-        lambda p: p.withField("currency", F.upper(F.regexp_replace(p["currency"], r"(?U)^\s+|\s+$", ""))),
-    )
+    """Points of an array with usable prices.
+
+    Parsed points already carry their currency stripped and upper-cased, so
+    only the price test remains.
+    """
+    return F.filter(points, lambda p: usable_price(p["price"]))
 
 
 def clean_points(points: DataFrame) -> DataFrame:
