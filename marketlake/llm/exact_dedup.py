@@ -2,52 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.bit_filter import BitFilter
 from marketlake.llm.common import lower_ascii, read_corpus, stored
 
-#: Filter bits for each row, and the most bits a filter may have (128 MB). Past
-#: that size more rows shuffle in vain, and the result stays the same.
-BITS_PER_ROW, MOST_BITS = 16, 2**30
-
-
-def _cells(digest: Column, bits: int) -> list[Column]:
-    """The two filter cells of a digest, from 1 to ``bits``."""
-    return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(bits)) + 1 for seed in (1, 2)]
-
-
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    """Whether the cell's bit is set in the bitmap of its bucket (no bitmap: no bit)."""
-    at = F.bitmap_bit_position(cell)
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False))
-
-
-def possibly_repeated(digests: DataFrame) -> DataFrame:
-    """Add ``repeated`` to rows with a ``digest``: false only if no other row has the same digest.
-
-    The first pass marks the filter cells that two or more rows hit. The second
-    tests each row's two cells against the marks, which are broadcast: at most
-    ``MOST_BITS`` bits.
-    """
-    wanted = BITS_PER_ROW * digests.count()
-    bits = min(MOST_BITS, max(2**15, 1 << wanted.bit_length()))
-    first, second = _cells(F.col("digest"), bits)
-    marks = (
-        digests.select(F.explode(F.array(first, second)).alias("cell"))
-        .groupBy("cell").count().where("count > 1")
-        .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
-    )
-    marks = stored(marks, "exact-dedup")
-    found = digests
-    for name, cell in (("one", first), ("two", second)):
-        side = F.broadcast(marks.select(F.col("bucket").alias(f"bucket_{name}"), F.col("bitmap").alias(f"bitmap_{name}")))
-        found = found.join(side, F.bitmap_bucket_number(cell) == F.col(f"bucket_{name}"), "left")
-        found = found.withColumn(f"hit_{name}", _is_set(F.col(f"bitmap_{name}"), cell)).drop(f"bitmap_{name}", f"bucket_{name}")
-    return found.withColumn("repeated", F.col("hit_one") & F.col("hit_two")).drop("hit_one", "hit_two")
-
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are equal after lower-casing A-Z; the largest id of a group stays.
@@ -60,7 +20,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = stored(
         docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(lower_ascii(F.col(text_col)), 256)).alias("digest")), "exact-dedup"
     )
-    tested = possibly_repeated(digests)
+    # The first pass marks the filter cells that several rows hit, and the second tests every row against them.
+    tested = BitFilter(digests, "digest", hits=2).test(digests, "digest", "repeated")
     groups = tested.where("repeated").groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups.where("group_size > 1"), "exact-dedup")
     alone = tested.where("not repeated").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.bit_filter import rows_among
 from marketlake.llm.common import Forest, in_groups, in_tiles, read_corpus, stored, words_of
 from marketlake.llm.components import components
 
@@ -191,8 +192,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
         for frame in frames:
             yield pd.DataFrame({"rep": frame["doc_id"], "shingles": [shingle_set(t, width).tobytes() for t in frame["text"]]})
 
-    wanted = hopefuls.select(F.col("rep").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInPandas(full_sets, f"rep {id_type}, shingles binary")
+    wanted = stored(hopefuls.select(F.col("rep").alias("doc_id")).distinct(), "near-dedup")
+    sets = rows_among(texts, wanted, "doc_id").mapInPandas(full_sets, f"rep {id_type}, shingles binary")
     links = in_groups(hopefuls.join(sets, "rep"), "pair", lambda frame: _confirmed(frame, percent), f"a {id_type}, b {id_type}")
 
     groups = components(stored(links, "near-dedup"))
