@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.bit_filter import rows_without
 from marketlake.llm.bpe_codec import encode_documents
 from marketlake.llm.common import read_corpus, stored
 from marketlake.llm.exact_dedup import exact_duplicates
@@ -19,8 +20,8 @@ from marketlake.llm.source_mix import mix_sources
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All documents but those in ``dropped``. Usually few go, so that only their ids move."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "corpus"), "doc_id", "left_anti").select(docs.columns)
+    """All documents but those in ``dropped``; documents that surely stay don't shuffle."""
+    return rows_without(docs, stored(dropped.select("doc_id").distinct(), "corpus"), "doc_id")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

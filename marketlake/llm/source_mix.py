@@ -149,7 +149,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, passes: int = 2, seed: int
 
     at_end = F.col("bucket") == F.col("end_bucket")
     last = placed.where(at_end).groupBy("key").applyInPandas(fill, f"doc_id {id_type}, size long, source_size long, target double, passes_full long, extra int")
-    times = F.col("passes_full") + F.col("extra")
+    times = F.least(F.col("passes_full") + F.col("extra"), F.lit(passes))  # documents without words fit anywhere
     return placed.where(~at_end).select(*columns, whole.alias("extra")).union(last).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.cast("int").alias("times")
     )
