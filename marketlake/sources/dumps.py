@@ -8,8 +8,15 @@ document.
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from marketlake.functions.text import source_slug
 from marketlake.functions.variant import field, is_object
@@ -17,8 +24,9 @@ from marketlake.functions.variant import field, is_object
 # Keys checked, in order, for the listing array of a document.
 LISTING_KEYS: tuple[str, ...] = ("data", "items", "results", "listings")
 
-# How deep the document-order search for a listing array descends.
-SEARCH_DEPTH = 4
+# The search for nested arrays runs in Python workers; ship its code with the
+# task so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_dumps(dumps: DataFrame) -> DataFrame:
@@ -49,19 +57,21 @@ def read_dumps(dumps: DataFrame) -> DataFrame:
     return out.drop("_parsed")
 
 
-def _first_nonempty_array_text(text: Column, depth: int) -> Column:
-    """Depth-first search, in document order, for the first non-empty array among an object's values."""
-    values = F.map_values(F.from_json(text, "map<string,string>"))
+@pandas_udf(StringType())
+def nested_array(texts: pd.Series) -> pd.Series:
+    """The first non-empty array among an object's values, depth-first in document order, as JSON text."""
 
-    def visit(v: Column) -> Column:
-        head = F.ltrim(v)
-        found = F.when(head.startswith("[") & (F.json_array_length(v) > 0), v)
-        if depth > 1:
-            found = found.when(head.startswith("{"), _first_nonempty_array_text(v, depth - 1))
-        return found
+    def search(text: str | None) -> str | None:
+        left = [json.loads(text)] if text else []
+        while left:
+            value = left.pop()
+            if isinstance(value, list) and value:
+                return json.dumps(value, ensure_ascii=False)
+            if isinstance(value, dict):
+                left.extend(reversed(value.values()))
+        return None
 
-    candidates = F.filter(F.transform(values, visit), lambda x: x.isNotNull())
-    return F.try_element_at(candidates, F.lit(1))
+    return texts.map(search)
 
 
 def listing_array(doc: Column, doc_text: Column) -> Column:
@@ -72,8 +82,10 @@ def listing_array(doc: Column, doc_text: Column) -> Column:
     the object's values depth-first in document order.
     """
     named = F.coalesce(*[F.try_variant_get(doc, f"$.{k}", "array<variant>") for k in LISTING_KEYS])
-    searched = F.try_variant_get(F.try_parse_json(_first_nonempty_array_text(doc_text, SEARCH_DEPTH)), "$", "array<variant>")
     root = F.try_variant_get(doc, "$", "array<variant>")
+    # Only the rare page without a root or well-known array is searched.
+    unusual = F.when(root.isNull() & named.isNull() & is_object(doc), doc_text)
+    searched = F.try_variant_get(F.try_parse_json(nested_array(unusual)), "$", "array<variant>")
     return F.coalesce(root, named, searched)
 
 
