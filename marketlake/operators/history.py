@@ -175,7 +175,7 @@ def validate_history_strict(df: DataFrame) -> DataFrame:
     """Rows meeting the strict row contract, with decimal prices and whole-number counts.
 
     Strict rules: a timestamp; a known marketplace; an item id of at least 3
-    characters; a price above 0; a currency of exactly three characters once
+    characters; a price above 0 that a decimal with 18 places holds; a currency of exactly three characters once
     stripped (then upper-cased); a non-empty price basis; volume and
     availability null or whole numbers of at least 0.
     """
@@ -187,13 +187,14 @@ def validate_history_strict(df: DataFrame) -> DataFrame:
 
     def whole(c: Column) -> Column:
         finite = ~F.isnan(c) & (F.abs(c) < float("inf"))
-        return c.isNull() | (finite & (c >= 0) & (c == F.floor(c)))
+        return c.isNull() | (finite & (c >= 0) & (c < 2.0**63) & (c == F.rint(c)))
 
     ok = (
         F.col("timestamp_utc").isNotNull()
         & F.coalesce(F.col("source").isin(*SOURCES), F.lit(False))
         & F.coalesce(F.length("canonical_item_id") >= 3, F.lit(False))
         & F.coalesce(~F.isnan(price) & (price > 0) & (price < float("inf")), F.lit(False))
+        & price.try_cast("decimal(38,18)").isNotNull()
         & F.coalesce(F.length(currency) == 3, F.lit(False))
         & F.coalesce(F.length("price_basis") > 0, F.lit(False))
         & whole(volume)
@@ -205,11 +206,11 @@ def validate_history_strict(df: DataFrame) -> DataFrame:
         "timestamp_utc",
         "source",
         "canonical_item_id",
-        price.cast("decimal(38,18)").alias("price"),
+        price.try_cast("decimal(38,18)").alias("price"),
         F.upper(currency).alias("currency"),
         "price_basis",
-        volume.cast("bigint").alias("volume"),
-        availability.cast("bigint").alias("availability"),
+        volume.try_cast("bigint").alias("volume"),
+        availability.try_cast("bigint").alias("availability"),
     )
 
 
@@ -250,7 +251,10 @@ def series_fences(
     whisker_width: float = 1.5,
     price_column: str = "price",
 ) -> DataFrame:
-    """Exact quartiles and IQR fences of each series' non-null, non-NaN prices."""
+    """Exact quartiles and IQR fences of each series' non-null, non-NaN prices.
+
+    Infinite quartiles give no fence: it is null, and no price is moved or flagged by it.
+    """
     _check_whisker(whisker_width)
     keys = column_list(df, keys, "series_fences")
     p = _nan_to_null(F.col(price_column).cast("double"))
@@ -263,8 +267,8 @@ def series_fences(
         *keys,
         q1.alias("q1"),
         q3.alias("q3"),
-        (q1 - w * (q3 - q1)).alias("lower_fence"),
-        (q3 + w * (q3 - q1)).alias("upper_fence"),
+        _nan_to_null(q1 - w * (q3 - q1)).alias("lower_fence"),
+        _nan_to_null(q3 + w * (q3 - q1)).alias("upper_fence"),
     )
 
 

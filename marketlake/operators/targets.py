@@ -200,7 +200,11 @@ def build_jobs(runs: DataFrame, sources: DataFrame, catalogs: DataFrame, targets
     ranked = ranked_targets(targets).select(
         "file_id", "target_rank", "item_id", "canonical_item_id", F.col("market_hash_name").alias("lookup_name")
     )
-    jobs = per_job.join(ranked, ["file_id", "target_rank"])
+    # A catalog file may hold an item twice: its first target makes the job. A run has few jobs, at most its limit for each source.
+    repeats = Window.partitionBy("run_id", "source", "item_id").orderBy("target_rank")
+    in_run = Window.partitionBy("run_id").orderBy("_source_pos", "target_rank")
+    jobs = per_job.join(ranked, ["file_id", "target_rank"]).withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
+    jobs = jobs.withColumn("job_seq", F.row_number().over(in_run))
     id_param = F.lit(DEFAULT_ID_PARAM)
     for source, name in ID_PARAMS.items():
         id_param = F.when(F.col("source") == source, F.lit(name)).otherwise(id_param)
@@ -221,7 +225,7 @@ def build_jobs(runs: DataFrame, sources: DataFrame, catalogs: DataFrame, targets
     answered = F.col("_o_run").isNotNull()
     return matched.select(
         "run_id",
-        (F.col("_source_pos") * F.col("_n") + F.col("target_rank")).cast("int").alias("job_seq"),
+        "job_seq",
         "source",
         "item_id",
         "canonical_item_id",

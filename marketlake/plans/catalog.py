@@ -11,6 +11,7 @@ from marketlake.operators import listings as L
 from marketlake.operators import reports as R
 from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS
 from marketlake.sources import dumps as D
+from marketlake.session import work_folder
 from marketlake.tables import read_table
 
 
@@ -78,13 +79,13 @@ def normalize_external_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_records(spark: SparkSession, root: str) -> DataFrame:
-    """Listing records merged to one row per canonical id."""
-    return C.merge_records(listing_records(spark, root))
+    """Listing records merged to one row per canonical id, ordered by id."""
+    return C.merge_records(listing_records(spark, root)).orderBy("canonical_item_id")
 
 
 def low_volume_categories(spark: SparkSession, root: str, minimums: dict[str, int] | None = None) -> DataFrame:
     merged = C.merge_records(listing_records(spark, root))
-    return R.low_volume_categories(merged, R.default_minimums(spark, minimums))
+    return R.low_volume_categories(merged, R.default_minimums(spark, minimums)).orderBy("object_type")
 
 
 def external_records(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +127,11 @@ def build_catalog(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_from_pages(pages(spark, root))
 
 
-def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return C.validate_catalog(build_catalog(spark, root)).select("canonical_item_id", "valid", "reasons")
+def validate_catalog(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Judge every catalog row; invalid ones are stored with their reasons under ``rejects`` (default: a new work folder)."""
+    judged = C.validate_catalog(build_catalog(spark, root)).select("canonical_item_id", "valid", "reasons")
+    judged.where("not valid").write.parquet(rejects or work_folder(spark, "catalog-rejects"))
+    return judged
 
 
 def catalog_rows(spark: SparkSession, root: str) -> DataFrame:

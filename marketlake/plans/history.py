@@ -7,10 +7,10 @@ the job's result as a DataFrame with a fixed column order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import history as H
 from marketlake.schemas import HISTORY_COLUMNS, SERIES_KEY
+from marketlake.session import work_folder
 from marketlake.tables import read_table
 
 
@@ -23,14 +23,16 @@ def _history(df: DataFrame) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
 
-def validate_history(spark: SparkSession, root: str) -> DataFrame:
-    """Raw history rows that meet the history contract (repeats kept)."""
-    return _history(H.validate_history(observations(spark, root)).valid)
+def _store_rejects(spark: SparkSession, rejects: DataFrame, path: str | None) -> None:
+    """Keep the rows that fail the history contract, with the names of the failed rules."""
+    rejects.select(*HISTORY_COLUMNS, "failed_rules").write.parquet(path or work_folder(spark, "history-rejects"))
 
 
-def validate_history_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw history rows that fail the contract, with the names of the failed rules."""
-    return H.validate_history(observations(spark, root)).rejects.select(*HISTORY_COLUMNS, "failed_rules")
+def validate_history(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Raw history rows that meet the history contract (repeats kept); the others are stored under ``rejects``."""
+    checked = H.validate_history(observations(spark, root))
+    _store_rejects(spark, checked.rejects, rejects)
+    return _history(checked.valid)
 
 
 def history_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +66,11 @@ def clip_outliers(spark: SparkSession, root: str) -> DataFrame:
     return _history(H.clip_outliers(observations(spark, root)))
 
 
-def curate_history(spark: SparkSession, root: str) -> DataFrame:
-    """The curated layer: valid, first per observation, clipped per series."""
-    return _history(H.curate_history(observations(spark, root)).curated)
+def curate_history(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The curated layer: valid, first per observation, clipped per series; invalid rows are stored under ``rejects``."""
+    result = H.curate_history(observations(spark, root))
+    _store_rejects(spark, result.rejects, rejects)
+    return _history(result.curated)
 
 
 def approx_series_fences(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +106,4 @@ def add_partition_columns(spark: SparkSession, root: str) -> DataFrame:
     obs = observations(spark, root)
     runs = read_table(spark, root, "extraction_runs")
     curated = H.curate_history(obs).curated
-    return with_partitions(curated.select(*STORED_HISTORY_COLUMNS), runs)
-
-
-def order_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
+    return with_partitions(curated.select(*STORED_HISTORY_COLUMNS, "ingested_at_utc"), runs).drop("ingested_at_utc")
