@@ -425,10 +425,12 @@ def series_quality_report(df: DataFrame, series_key: Sequence[str] = SERIES_KEY)
     )
 
 
-def assign_shards(df: DataFrame, rows_per_shard: int = 2000) -> DataFrame:
+def assign_shards(
+    df: DataFrame, rows_per_shard: int = 2000, within: Sequence[str] = (), order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Number rows into shards of at most ``rows_per_shard`` within (source, category).
 
-    Rows are ordered by time, item and seq.  A (source, category) group can
+    Columns in ``within`` split the groups further.  Rows are ordered by time, item and ``order``.  A (source, category) group can
     hold a large share of all rows, so it is never ranked in one window:
     rows are ranked within each (source, category, timestamp) bucket, whose
     size is bounded by the number of items, and each bucket's offset is the
@@ -436,27 +438,20 @@ def assign_shards(df: DataFrame, rows_per_shard: int = 2000) -> DataFrame:
     """
     if rows_per_shard is None or rows_per_shard < 1:
         raise ValueError("rows_per_shard must be at least 1")
-    group = ["source", "category"]
+    group = [*within, "source", "category"]
+    bucket = [*group, "timestamp_utc"]
     rows = df.withColumn("category", category_slug(F.col("object_type")))
-    sizes = rows.groupBy(*group, "timestamp_utc").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
     running = Window.partitionBy(*group).orderBy(F.col("timestamp_utc").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sizes.select(
-        F.col("source").alias("_s"),
-        F.col("category").alias("_c"),
-        F.col("timestamp_utc").alias("_t"),
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(bucket)],
         F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"),
     )
-    local = Window.partitionBy(*group, "timestamp_utc").orderBy(
-        F.col("canonical_item_id").asc_nulls_first(), F.col("seq").asc_nulls_first()
-    )
+    local = Window.partitionBy(*bucket).orderBy(*[F.col(c).asc_nulls_first() for c in ("canonical_item_id", *order)])
     ranked = rows.withColumn("_local", F.row_number().over(local))
-    cond = [
-        ranked["source"].eqNullSafe(offsets["_s"]),
-        ranked["category"].eqNullSafe(offsets["_c"]),
-        ranked["timestamp_utc"].eqNullSafe(offsets["_t"]),
-    ]
+    cond = [ranked[c].eqNullSafe(offsets[f"_g{i}"]) for i, c in enumerate(bucket)]
     joined = ranked.join(offsets, cond, "inner")
     position = (F.col("_offset") + F.col("_local")).cast("bigint")
     return joined.select(

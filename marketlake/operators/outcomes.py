@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.text import blank_to_null
 from marketlake.schemas import SOURCES
 
 JOB_KEY: tuple[str, ...] = ("run_id", "source", "item_id")
@@ -140,9 +141,26 @@ def build_history(chosen: DataFrame, price_basis: str = HISTORY_BASIS) -> DataFr
     )
 
 
-def history_seq(history: DataFrame) -> Column:
-    """Input order of raw history rows: source, then item, then point position."""
-    return F.struct(F.col("source"), F.col("canonical_item_id"), F.col("response_id"), F.col("position"))
+def with_context(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """Give raw history rows the catalog context of the target that their run was asked to price.
+
+    The first target of an item in a run counts (by position, then target id).
+    Its canonical id replaces the job's item id, which stays as ``item_id``;
+    rows without a target, or with a blank id there, keep the item id.
+    """
+    first = targets.groupBy("run_id", "item_id").agg(
+        F.min_by(F.struct("context"), F.struct("position", "target_id"))["context"].alias("_context")
+    )
+
+    def known(name: str) -> Column:
+        return blank_to_null(F.col("_context")[name])
+
+    rows = history.withColumnRenamed("canonical_item_id", "item_id").join(first, ["run_id", "item_id"], "left")
+    return rows.select(
+        "*",
+        F.coalesce(known("canonical_item_id"), "item_id").alias("canonical_item_id"),
+        *[known(c).alias(c) for c in ("object_type", "object_subtype", "type_name")],
+    ).drop("_context")
 
 
 def quarantine_failures(chosen: DataFrame, responses: DataFrame) -> DataFrame:

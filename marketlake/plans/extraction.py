@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import outcomes as O
+from marketlake.schemas import CONTEXT_HISTORY_COLUMNS
 from marketlake.session import work_folder
 from marketlake.sources import responses as S
 from marketlake.tables import read_table
@@ -89,6 +90,12 @@ def build_history(spark: SparkSession, root: str) -> DataFrame:
     return O.build_history(chosen_responses(spark, root))
 
 
+def history_with_context(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price history with each item's canonical id and types, so that it joins to the catalog."""
+    targets = read_table(spark, root, "run_targets")
+    return O.with_context(build_history(spark, root), targets).select(*CONTEXT_HISTORY_COLUMNS)
+
+
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Job counts per run and source, with run totals, duration and success rate."""
     outcomes = O.classify_outcomes(chosen_responses(spark, root))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlake.functions.text import category_slug
 from marketlake.operators import catalog as C
 from marketlake.operators import history as H
 from marketlake.operators import outcomes as O
@@ -19,13 +21,18 @@ from marketlake.operators import reports as R
 from marketlake.operators.partitions import STORED_HISTORY_COLUMNS, add_partition_columns
 from marketlake.plans import catalog as catalog_plans
 from marketlake.plans.extraction import chosen_responses, responses, stored_chosen_responses
-from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS
+from marketlake.schemas import CATALOG_COLUMNS, CONTEXT_HISTORY_COLUMNS, OBSERVATION_KEY, RECORD_COLUMNS, SERIES_KEY
 from marketlake.session import work_folder
+from marketlake.sinks import versions as V
 from marketlake.sinks import writers as W
 from marketlake.tables import read_table
 
 HISTORY_OUTPUT_COLUMNS: tuple[str, ...] = STORED_HISTORY_COLUMNS
 
+# Runs are curated each by itself.
+RUN_SERIES: tuple[str, ...] = ("run_id", *SERIES_KEY)
+RUN_OBSERVATION: tuple[str, ...] = ("run_id", *OBSERVATION_KEY)
+
 
 # Catalog side --------------------------------------------------------------
 
@@ -152,36 +159,92 @@ def write_history_shards(spark: SparkSession, root: str, rows_per_shard: int = 2
 
 
 def rerun_extraction_run(spark: SparkSession, root: str, run_id: str | None = None, attempts: int = 2) -> DataFrame:
-    """Recompute runs and replace only their stored curated partitions.
+    """Recompute runs and replace all that is stored of them in the curated layer.
 
     Each run is curated on its own rows (deduplication and fences never mix
-    runs) and written with dynamic partition overwrite, ``attempts`` times,
-    as a restarted job would; the store keeps one clean copy.  With
-    ``run_id`` only that run is recomputed, and every other run's
-    partitions stay as they are.  Returns the stored rows of the recomputed
+    runs) and stored ``attempts`` times, as a restarted job would; the newest
+    version stands, also for runs that no longer get rows.  With ``run_id``
+    only that run is recomputed.  Returns the stored rows of the recomputed
     run(s) read back.
     """
     path = work_folder(spark, "rerun")
     obs = read_table(spark, root, "price_observations")
     if run_id is not None:
         obs = obs.where(F.col("run_id") == F.lit(run_id))
-    runs = read_table(spark, root, "extraction_runs")
-    curated = H.curate_history(
-        obs,
-        series_key=("run_id",) + tuple(H.SERIES_KEY),
-        observation_key=("run_id",) + tuple(H.OBSERVATION_KEY),
-    ).curated
-    rows = add_partition_columns(curated.select(*STORED_HISTORY_COLUMNS, "ingested_at_utc"), runs).drop("ingested_at_utc")
+    curated = H.curate_history(obs, series_key=RUN_SERIES, observation_key=RUN_OBSERVATION).curated
+    rows = add_partition_columns(
+        curated.select(*STORED_HISTORY_COLUMNS, "ingested_at_utc"), read_table(spark, root, "extraction_runs")
+    ).drop("ingested_at_utc")
     for _ in range(max(1, attempts)):
-        W.write_history_layer(rows, path)
-    back = W.restore_history(W.read_history_layer(spark, path, W.stored_history_schema(rows)))
-    if run_id is not None:
-        back = back.where(F.col("run_id") == F.lit(run_id))
+        version = V.new_version()
+        W.write_history_layer(rows, f"{path}/curated/version={version}")
+        V.record_version(obs, path, version)
+    back = W.restore_history(V.current_rows(spark, path, "curated", W.stored_history_schema(rows)))
     return back.select(
         "run_id", "timestamp_utc", "source", "canonical_item_id", "price", "currency", "price_basis", "volume", "availability", "seq"
     )
 
 
+# Extracted history ---------------------------------------------------------
+
+
+def _store_layer(spark: SparkSession, rows: DataFrame, store: str, layer: str, version: str) -> DataFrame:
+    """Store one layer as Parquet and as JSON shards of each run; return it as stored."""
+    path = f"{store}/{layer}/version={version}"
+    W.write_history_layer(rows, path)
+    stored = W.restore_history(W.read_history_layer(spark, path, W.stored_history_schema(rows)))
+    order = ("item_id", "point")
+    shards = H.assign_shards(stored.withColumnRenamed("position", "point"), within=("part_run_id",), order=order)
+    W.write_history_shards(shards, f"{store}/{layer}_shards/version={version}", order)
+    return stored
+
+
+def store_extracted_history(spark: SparkSession, root: str, chosen: DataFrame, store: str) -> DataFrame:
+    """Store the history of all captured runs, raw and curated, with catalog context; return what the store holds.
+
+    ``chosen`` are the deciding responses.  Rows that fail the history
+    contract go to a reject table with the names of the failed rules.  The
+    curated layer is made of each run's stored raw rows: the first of each
+    observation by item and position, clipped to the run's own fences.
+    Storing runs again replaces them whole and leaves other runs as they are.
+    """
+    runs = read_table(spark, root, "extraction_runs")
+    captured = responses(spark, root).groupBy("run_id").agg(F.min("captured_at").alias("ingested_at_utc"))
+    history = O.with_context(O.build_history(chosen), read_table(spark, root, "run_targets"))
+    checked = H.validate_history(history.join(captured, "run_id"))
+    version = V.new_version()
+    checked.rejects.write.parquet(f"{store}/rejects/version={version}")
+    raw = _store_layer(spark, add_partition_columns(checked.valid, runs).drop("ingested_at_utc"), store, "raw", version)
+    curated = H.curate_history(raw, RUN_SERIES, RUN_OBSERVATION, order=("item_id", "position")).curated
+    _store_layer(spark, curated, store, "curated", version)
+    V.record_version(captured, store, version)
+    return read_extracted_history(spark, store, W.stored_history_schema(raw))
+
+
+def read_extracted_history(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """The current rows of both layers, with their folder values as columns."""
+    layers = [
+        W.restore_history(V.current_rows(spark, store, layer, schema)).withColumn("layer", F.lit(layer))
+        for layer in ("raw", "curated")
+    ]
+    return layers[0].unionByName(layers[1]).select(
+        "layer",
+        *CONTEXT_HISTORY_COLUMNS,
+        "year",
+        "month",
+        "day",
+        "part_source",
+        "part_run_id",
+        category_slug(F.col("object_type")).alias("category"),
+    )
+
+
+def archive_extracted_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Turn captured responses into stored history with catalog context; return both layers read back."""
+    chosen = stored_chosen_responses(spark, root)
+    return store_extracted_history(spark, root, chosen, store or work_folder(spark, "extracted-history"))
+
+
 # Extraction runs -----------------------------------------------------------
 
 
@@ -282,23 +345,12 @@ def extract_price_history(spark: SparkSession, root: str) -> DataFrame:
     """
     path = work_folder(spark, "extract")
     t = _run_tables(spark, root)
-    history = t["history"]
-    with_seq = history.withColumn("object_type", F.lit(None).cast("string")).withColumn(
-        "object_subtype", F.lit(None).cast("string")
-    ).withColumn("type_name", F.lit(None).cast("string"))
-    curated = H.curate_history(
-        with_seq,
-        series_key=("run_id",) + tuple(H.SERIES_KEY),
-        observation_key=("run_id",) + tuple(H.OBSERVATION_KEY),
-        order=("response_id", "position"),
-    ).curated
-    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{path}/raw")
-    curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{path}/curated")
+    history = store_extracted_history(spark, root, t["chosen"], f"{path}/history")
     W.write_failures(O.quarantine_failures(t["chosen"], responses(spark, root)), f"{path}/failures")
     W.write_metrics(t["metrics"], f"{path}/metrics")
     W.write_run_reports(run_reports(t["runs"], t["metrics"], t["gate"], t["verdict"]), f"{path}/quality")
-    curated_back = spark.read.parquet(f"{path}/curated").groupBy("run_id").agg(F.count(F.lit(1)).alias("curated_rows"))
-    return t["gate"].join(curated_back, "run_id", "left").select(
+    curated = history.where("layer = 'curated'").groupBy("run_id").agg(F.count(F.lit(1)).alias("curated_rows"))
+    return t["gate"].join(curated, "run_id", "left").select(
         "run_id",
         "total_jobs",
         "success_count",

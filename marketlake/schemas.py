@@ -105,6 +105,24 @@ TARGET_COLUMNS: tuple[str, ...] = (
     "weapon_family",
 )
 
+# Raw history with the catalog context of the priced items, in output order.
+CONTEXT_HISTORY_COLUMNS: tuple[str, ...] = (
+    "run_id",
+    "timestamp_utc",
+    "source",
+    "canonical_item_id",
+    "price",
+    "currency",
+    "price_basis",
+    "volume",
+    "availability",
+    "object_type",
+    "object_subtype",
+    "type_name",
+    "response_id",
+    "position",
+)
+
 # Raw history table built from successful jobs, in output order.
 RAW_HISTORY_COLUMNS: tuple[str, ...] = (
     "run_id",

@@ -11,6 +11,7 @@ TABLES: tuple[str, ...] = (
     "reference_payloads",
     "catalog_files",
     "extraction_runs",
+    "run_targets",
     "price_responses",
     "price_observations",
 )
