@@ -185,16 +185,17 @@ def quarantine_failures(chosen: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def run_metrics(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per (run, source) and per run (source null): job counts, success rate, run duration.
+    """Per (run, source) and per run (source null): job counts, success rate, run duration, raw history rows.
 
     The run rows come from a rollup, so per-source and per-run counts are
-    one aggregation.  Duration is the run's recorded finish minus start.
+    one aggregation.  A successful job gives one history row per cleaned point.  Duration is the run's recorded finish minus start.
     """
     counts = (
         outcomes.rollup("run_id", "source")
         .agg(
             F.count_if(F.col("success")).alias("successes"),
             F.count_if(~F.col("success")).alias("failures"),
+            F.sum(F.when(F.col("success"), F.col("point_count"))).alias("raw_rows"),
             F.grouping_id().alias("_level"),
         )
         .where(F.col("_level") < 3)
@@ -213,6 +214,7 @@ def run_metrics(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
         total.cast("bigint").alias("total_jobs"),
         F.when(total > 0, F.col("successes") / total).otherwise(F.lit(0.0)).alias("success_rate"),
         (F.col("_micros") / F.lit(1e6)).alias("duration_seconds"),
+        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
     )
 
 
@@ -220,7 +222,7 @@ def _four_places(x: Column) -> Column:
     return F.format_string("%.4f", F.bround(x, 4))
 
 
-def quality_gate(metrics: DataFrame, history: DataFrame, runs: DataFrame) -> DataFrame:
+def quality_gate(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     """Pass or fail per run with ordered reasons.
 
     Reasons: the success rate below the run's minimum, fewer raw history
@@ -228,18 +230,17 @@ def quality_gate(metrics: DataFrame, history: DataFrame, runs: DataFrame) -> Dat
     reasons, so one failed job fails it whatever the rate.
     """
     totals = metrics.where(F.col("source").isNull()).select(
-        "run_id", "success_rate", "total_jobs", F.col("successes").alias("success_count"), F.col("failures").alias("failure_count")
+        "run_id", "success_rate", "total_jobs", F.col("successes").alias("success_count"), F.col("failures").alias("failure_count"), "raw_rows"
     )
-    rows = history.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     limits = runs.select(
         F.col("run_id").alias("_r"),
         F.col("min_success_rate").cast("double").alias("_min_rate"),
         F.col("min_raw_rows").cast("bigint").alias("_min_rows"),
     )
-    j = totals.join(rows, "run_id", "left").join(limits, F.col("run_id") == F.col("_r"), "left")
+    j = totals.join(limits, F.col("run_id") == F.col("_r"), "left")
     min_rate = F.coalesce(F.col("_min_rate"), F.lit(DEFAULT_MIN_SUCCESS_RATE))
     min_rows = F.coalesce(F.col("_min_rows"), F.lit(DEFAULT_MIN_RAW_ROWS).cast("bigint"))
-    raw_rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")
+    raw_rows = F.col("raw_rows")
     reasons = F.array_compact(
         F.array(
             F.when(

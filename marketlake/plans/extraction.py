@@ -99,14 +99,12 @@ def history_with_context(spark: SparkSession, root: str) -> DataFrame:
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Job counts per run and source, with run totals, duration and success rate."""
     outcomes = O.classify_outcomes(chosen_responses(spark, root))
-    return O.run_metrics(outcomes, read_table(spark, root, "extraction_runs"))
+    return O.run_metrics(outcomes, read_table(spark, root, "extraction_runs")).drop("raw_rows")
 
 
 def _gate(spark: SparkSession, root: str) -> DataFrame:
-    chosen = chosen_responses(spark, root)
     runs = read_table(spark, root, "extraction_runs")
-    metrics = O.run_metrics(O.classify_outcomes(chosen), runs)
-    return O.quality_gate(metrics, O.build_history(chosen), runs)
+    return O.quality_gate(O.run_metrics(O.classify_outcomes(chosen_responses(spark, root)), runs), runs)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:

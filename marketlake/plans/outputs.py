@@ -253,15 +253,13 @@ def _run_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     chosen = stored_chosen_responses(spark, root)
     outcomes = O.classify_outcomes(chosen)
     metrics = O.run_metrics(outcomes, runs)
-    history = O.build_history(chosen)
-    gate = O.quality_gate(metrics, history, runs)
+    gate = O.quality_gate(metrics, runs)
     verdict = O.final_run_verdict(runs, gate)
     return {
         "runs": runs,
         "chosen": chosen,
         "outcomes": outcomes,
         "metrics": metrics,
-        "history": history,
         "gate": gate,
         "verdict": verdict,
     }

@@ -82,7 +82,7 @@ def test_outcomes_history_and_gate(spark):
     metrics = O.run_metrics(O.classify_outcomes(chosen), runs)
     total = [r for r in metrics.collect() if r.source is None][0]
     assert (total.successes, total.failures, total.total_jobs, total.duration_seconds) == (2, 1, 3, 90.0)
-    gate = O.quality_gate(metrics, history, runs).collect()[0]
+    gate = O.quality_gate(metrics, runs).collect()[0]
     assert gate.reasons == [
         "success_rate_below_threshold (0.6667 < 0.8500)",
         "raw_rows_below_threshold (1 < 100)",
