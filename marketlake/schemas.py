@@ -71,12 +71,6 @@ CATALOG_COLUMNS: tuple[str, ...] = (
     "metadata",
 )
 
-CATALOG_DDL = (
-    "canonical_item_id STRING, weapon STRING, skin_name STRING, wear STRING, "
-    "is_stattrak BOOLEAN, is_souvenir BOOLEAN, rarity STRING, collection STRING, "
-    "source_keys MAP<STRING, STRING>, metadata MAP<STRING, STRING>"
-)
-
 # Price point parsed from a response, in output order.
 POINT_COLUMNS: tuple[str, ...] = (
     "response_id",
@@ -122,18 +116,3 @@ CONTEXT_HISTORY_COLUMNS: tuple[str, ...] = (
     "response_id",
     "position",
 )
-
-# Raw history table built from successful jobs, in output order.
-RAW_HISTORY_COLUMNS: tuple[str, ...] = (
-    "run_id",
-    "timestamp_utc",
-    "source",
-    "canonical_item_id",
-    "price",
-    "currency",
-    "price_basis",
-    "volume",
-    "availability",
-    "response_id",
-    "position",
-)
