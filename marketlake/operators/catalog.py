@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.names import with_item_id, with_parsed_name
-from marketlake.functions.text import is_missing, source_slug, strip
+from marketlake.functions.text import is_missing, strip
 from marketlake.functions.variant import field, first_text, is_object
 from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS, SOURCES
 
@@ -59,6 +59,16 @@ def listing_order() -> Column:
     )
 
 
+def merged_order() -> Column:
+    """Input order of already merged listing records, before all reference records."""
+    return F.struct(
+        F.lit(0).alias("part"),
+        F.lit(None).cast("timestamp").alias("at"),
+        F.lit(None).cast("bigint").alias("id"),
+        F.lit(None).cast("int").alias("pos"),
+    )
+
+
 def external_order() -> Column:
     """Input order of reference records, after all listing records."""
     return F.struct(
@@ -218,14 +228,3 @@ def catalog_from_pages(pages: DataFrame) -> DataFrame:
     picked = pages.join(chosen, pages["dump_id"] == chosen["_chosen"], "left_semi")
     listings = explode_listings(picked, keep=("source",))
     return build_catalog(listings).select(*CATALOG_COLUMNS)
-
-
-def minimums_table(spark: SparkSession, minimums: dict[str, int]) -> DataFrame:
-    """A small fixed table of per-type minimum name counts."""
-    return spark.createDataFrame(
-        [(k, int(v)) for k, v in minimums.items()], "object_type STRING, minimum BIGINT"
-    )
-
-
-def clean_source(c: Column) -> Column:
-    return source_slug(c)

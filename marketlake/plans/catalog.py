@@ -9,7 +9,7 @@ from marketlake.operators import catalog as C
 from marketlake.operators import external as E
 from marketlake.operators import listings as L
 from marketlake.operators import reports as R
-from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS
+from marketlake.schemas import RECORD_COLUMNS
 from marketlake.sources import dumps as D
 from marketlake.session import work_folder
 from marketlake.tables import read_table
@@ -96,10 +96,16 @@ def external_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_catalog(spark: SparkSession, root: str, minimums: dict[str, int] | None = None) -> DataFrame:
-    """Merged listing records backfilled with reference records of low-volume types."""
-    records = listing_records(spark, root)
-    low = R.low_volume_categories(C.merge_records(records), R.default_minimums(spark, minimums))
-    return C.backfill_catalog(records, external_records(spark, root), low)
+    """Merged listing records backfilled with reference records of low-volume types.
+
+    Listings are parsed and merged once, into a work folder; the low-volume
+    test and the second merge both read that narrow table.
+    """
+    path = work_folder(spark, "merged-listings")
+    C.merge_records(listing_records(spark, root)).write.parquet(path)
+    merged = spark.read.parquet(path)
+    low = R.low_volume_categories(merged, R.default_minimums(spark, minimums))
+    return C.backfill_catalog(merged.withColumn("order", C.merged_order()), external_records(spark, root), low)
 
 
 def summarize_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +138,3 @@ def validate_catalog(spark: SparkSession, root: str, rejects: str | None = None)
     judged = C.validate_catalog(build_catalog(spark, root)).select("canonical_item_id", "valid", "reasons")
     judged.where("not valid").write.parquet(rejects or work_folder(spark, "catalog-rejects"))
     return judged
-
-
-def catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    return build_catalog(spark, root).select(*CATALOG_COLUMNS)
