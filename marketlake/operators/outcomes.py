@@ -6,11 +6,11 @@ attempt order, else the last failed one.  Everything here starts from the
 parsed responses of :func:`marketlake.sources.responses.parse_responses`,
 which are narrow (the body is dropped), so no body ever crosses a shuffle.
 
-Scale notes.  Choosing the deciding response is one exchange keyed by job:
-whole-job and running windows share that partitioning, so the chosen rows,
-their start and finish times, and their points come out of a single pass.
-A job retried thousands of times only makes its window longer; the window
-streams over sorted rows and never gathers them in memory.
+Scale notes.  Choosing the deciding response is one exchange keyed by job,
+shared by whole-job and running windows.  They see a few numbers and times a
+response, never its points, so a job retried many thousands of times stays
+small.  History takes the points of each job's first success by a partial
+aggregate, which keeps one response a job.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def clean_points(points: DataFrame) -> DataFrame:
 
 
 def judged_responses(parsed: DataFrame) -> DataFrame:
-    """Add ``success``, ``reason``, ``clean_points`` and ``point_count`` to parsed responses.
+    """Replace the points of parsed responses by ``clean_points``; add ``success``, ``reason``, ``point_count`` and the points' time span.
 
     A response succeeds when its status is below 400 and it yields at least
     one point before price cleaning; a response whose prices are all dropped
@@ -74,11 +74,14 @@ def judged_responses(parsed: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("clean_points", cleaned)
         .withColumn("point_count", F.size("clean_points").cast("bigint"))
+        .withColumn("first_point_at", F.array_min(F.col("clean_points.timestamp_utc")))
+        .withColumn("last_point_at", F.array_max(F.col("clean_points.timestamp_utc")))
+        .drop("points")
     )
 
 
 def choose_responses(judged: DataFrame) -> DataFrame:
-    """One row per job: its deciding response, with the job's start and finish times.
+    """One row per job: its deciding response without the points, with the job's start and finish times.
 
     Responses are ordered by attempt, then response id.  The deciding
     response is the first success, else the last failure.  ``started_at``
@@ -93,7 +96,8 @@ def choose_responses(judged: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ranked = (
-        judged.withColumn("_order", order)
+        judged.drop("clean_points")
+        .withColumn("_order", order)
         .withColumn("_first_ok", F.min(F.when(F.col("success"), F.col("_order"))).over(whole))
         .withColumn("_last", F.max("_order").over(whole))
         .withColumn("started_at", F.min("captured_at").over(running))
@@ -117,15 +121,15 @@ def classify_outcomes(chosen: DataFrame) -> DataFrame:
     )
 
 
-def build_history(chosen: DataFrame, price_basis: str = HISTORY_BASIS) -> DataFrame:
-    """Raw price history: the cleaned points of every successful job's deciding response.
+def build_history(judged: DataFrame, price_basis: str = HISTORY_BASIS) -> DataFrame:
+    """Raw price history: the cleaned points of every job's first successful response.
 
     The item id stands in for the canonical id, as no catalog context is
     joined; availability is unknown.  Repeated observations are kept.
     """
-    rows = chosen.where(F.col("success")).select(
-        "run_id", "source", "item_id", "response_id", F.explode("clean_points").alias("p")
-    )
+    first = F.min_by(F.struct("response_id", "clean_points"), F.struct("attempt", "response_id"))
+    jobs = judged.where("success").groupBy(*JOB_KEY).agg(first.alias("_first"))
+    rows = jobs.select(*JOB_KEY, "_first.response_id", F.explode("_first.clean_points").alias("p"))
     return rows.select(
         "run_id",
         F.col("p.timestamp_utc").alias("timestamp_utc"),
@@ -340,14 +344,13 @@ def source_coverage(chosen: DataFrame) -> DataFrame:
     the history table.
     """
     ok = F.col("success")
-    times = F.transform(F.col("clean_points"), lambda p: p["timestamp_utc"])
     per_job = chosen.select(
         "item_id",
         "source",
         ok.alias("success"),
-        F.when(ok, F.size("clean_points")).otherwise(F.lit(0)).alias("_points"),
-        F.when(ok, F.array_min(times)).alias("_first"),
-        F.when(ok, F.array_max(times)).alias("_last"),
+        F.when(ok, F.col("point_count")).otherwise(F.lit(0)).alias("_points"),
+        F.when(ok, F.col("first_point_at")).alias("_first"),
+        F.when(ok, F.col("last_point_at")).alias("_last"),
     )
     agg = per_job.groupBy("item_id", "source").agg(
         F.count(F.lit(1)).alias("jobs"),

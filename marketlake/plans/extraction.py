@@ -55,18 +55,17 @@ def chosen_responses(spark: SparkSession, root: str) -> DataFrame:
     return O.choose_responses(parsed_responses(spark, root))
 
 
-def stored_chosen_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The deciding responses, written once for jobs that read them several times.
+def stored_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed and judged responses, written once for jobs that read them several times.
 
     Outcomes, history, metrics, failures and reports all derive from this
-    narrow table (one row per job, bodies dropped); a job that writes
-    several of them runs several actions, each of which would otherwise
-    parse the responses again.  The
-    table is written under the shared ``spark.checkpoint.dir``, so it
-    survives the loss of executors and cuts the lineage.
+    table (bodies dropped), each reading only the columns it needs; a job
+    that writes several of them would otherwise parse the responses each
+    time.  The table is written under the shared ``spark.checkpoint.dir``, so
+    it survives the loss of executors and cuts the lineage.
     """
-    path = work_folder(spark, "chosen-responses")
-    chosen_responses(spark, root).write.parquet(path)
+    path = work_folder(spark, "parsed-responses")
+    parsed_responses(spark, root).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,7 +86,7 @@ def quarantine_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def build_history(spark: SparkSession, root: str) -> DataFrame:
     """Raw price history of every run from its successful jobs."""
-    return O.build_history(chosen_responses(spark, root))
+    return O.build_history(parsed_responses(spark, root))
 
 
 def history_with_context(spark: SparkSession, root: str) -> DataFrame:

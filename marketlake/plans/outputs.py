@@ -20,7 +20,7 @@ from marketlake.operators import outcomes as O
 from marketlake.operators import reports as R
 from marketlake.operators.partitions import STORED_HISTORY_COLUMNS, add_partition_columns
 from marketlake.plans import catalog as catalog_plans
-from marketlake.plans.extraction import chosen_responses, responses, stored_chosen_responses
+from marketlake.plans.extraction import chosen_responses, responses, stored_responses
 from marketlake.schemas import CATALOG_COLUMNS, CONTEXT_HISTORY_COLUMNS, OBSERVATION_KEY, RECORD_COLUMNS, SERIES_KEY
 from marketlake.session import work_folder
 from marketlake.sinks import versions as V
@@ -134,17 +134,24 @@ def _layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _read_layer(spark: SparkSession, path: str, like: DataFrame, layer: str) -> DataFrame:
-    back = W.restore_history(W.read_history_layer(spark, path, W.stored_history_schema(like)))
+    back = W.restore_history(V.current_rows(spark, path, layer, W.stored_history_schema(like)))
     return back.select(*HISTORY_OUTPUT_COLUMNS, F.lit(layer).alias("layer"), "year", "month", "day", "part_source", "part_run_id")
 
 
-def write_history(spark: SparkSession, root: str) -> DataFrame:
-    """Write the raw and curated layers, partitioned by run date, source and run; read both back."""
-    path = work_folder(spark, "history")
-    raw, curated = _layers(spark, root)
-    W.write_history_layer(raw, f"{path}/raw")
-    W.write_history_layer(curated, f"{path}/curated")
-    return _read_layer(spark, f"{path}/raw", raw, "raw").unionByName(_read_layer(spark, f"{path}/curated", curated, "curated"))
+def write_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the raw and curated layers, partitioned by run date, source and run; read both back.
+
+    In a ``store`` that already holds history, the runs in the input are
+    replaced whole, also where they have fewer rows now; other runs stay.
+    """
+    path = store or work_folder(spark, "history")
+    version = V.new_version()
+    layers = dict(zip(("raw", "curated"), _layers(spark, root)))
+    for layer, rows in layers.items():
+        W.write_history_layer(rows, f"{path}/{layer}/version={version}")
+    V.record_version(read_table(spark, root, "price_observations"), path, version)
+    raw, curated = (_read_layer(spark, path, rows, layer) for layer, rows in layers.items())
+    return raw.unionByName(curated)
 
 
 def write_history_shards(spark: SparkSession, root: str, rows_per_shard: int = 2000) -> DataFrame:
@@ -199,10 +206,10 @@ def _store_layer(spark: SparkSession, rows: DataFrame, store: str, layer: str, v
     return stored
 
 
-def store_extracted_history(spark: SparkSession, root: str, chosen: DataFrame, store: str) -> DataFrame:
+def store_extracted_history(spark: SparkSession, root: str, judged: DataFrame, store: str) -> DataFrame:
     """Store the history of all captured runs, raw and curated, with catalog context; return what the store holds.
 
-    ``chosen`` are the deciding responses.  Rows that fail the history
+    ``judged`` are the parsed responses.  Rows that fail the history
     contract go to a reject table with the names of the failed rules.  The
     curated layer is made of each run's stored raw rows: the first of each
     observation by item and position, clipped to the run's own fences.
@@ -210,7 +217,7 @@ def store_extracted_history(spark: SparkSession, root: str, chosen: DataFrame, s
     """
     runs = read_table(spark, root, "extraction_runs")
     captured = responses(spark, root).groupBy("run_id").agg(F.min("captured_at").alias("ingested_at_utc"))
-    history = O.with_context(O.build_history(chosen), read_table(spark, root, "run_targets"))
+    history = O.with_context(O.build_history(judged), read_table(spark, root, "run_targets"))
     checked = H.validate_history(history.join(captured, "run_id"))
     version = V.new_version()
     checked.rejects.write.parquet(f"{store}/rejects/version={version}")
@@ -241,8 +248,7 @@ def read_extracted_history(spark: SparkSession, store: str, schema: StructType)
 
 def archive_extracted_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Turn captured responses into stored history with catalog context; return both layers read back."""
-    chosen = stored_chosen_responses(spark, root)
-    return store_extracted_history(spark, root, chosen, store or work_folder(spark, "extracted-history"))
+    return store_extracted_history(spark, root, stored_responses(spark, root), store or work_folder(spark, "extracted-history"))
 
 
 # Extraction runs -----------------------------------------------------------
@@ -250,13 +256,15 @@ def archive_extracted_history(spark: SparkSession, root: str, store: str | None
 
 def _run_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     runs = read_table(spark, root, "extraction_runs")
-    chosen = stored_chosen_responses(spark, root)
+    judged = stored_responses(spark, root)
+    chosen = O.choose_responses(judged)
     outcomes = O.classify_outcomes(chosen)
     metrics = O.run_metrics(outcomes, runs)
     gate = O.quality_gate(metrics, runs)
     verdict = O.final_run_verdict(runs, gate)
     return {
         "runs": runs,
+        "judged": judged,
         "chosen": chosen,
         "outcomes": outcomes,
         "metrics": metrics,
@@ -343,7 +351,7 @@ def extract_price_history(spark: SparkSession, root: str) -> DataFrame:
     """
     path = work_folder(spark, "extract")
     t = _run_tables(spark, root)
-    history = store_extracted_history(spark, root, t["chosen"], f"{path}/history")
+    history = store_extracted_history(spark, root, t["judged"], f"{path}/history")
     W.write_failures(O.quarantine_failures(t["chosen"], responses(spark, root)), f"{path}/failures")
     W.write_metrics(t["metrics"], f"{path}/metrics")
     W.write_run_reports(run_reports(t["runs"], t["metrics"], t["gate"], t["verdict"]), f"{path}/quality")

@@ -6,9 +6,9 @@ element parses; one bad element rejects the layout and the next is tried.
 Steam pages that match no JSON layout may instead embed the series in the
 HTML as a ``var line1 = [...];`` script array.
 
-Parsing is a projection per response: layout arrays are parsed with
-higher-order functions on VARIANT values, the first matching layout is kept,
-and points are exploded at the end.  No response body crosses a shuffle.
+Layout elements are typed as rows and regrouped per response, the first
+matching layout is kept, and points are exploded at the end.  No response body
+crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -49,8 +49,6 @@ class SourceProfile:
     layouts: tuple[Layout, ...]
     default_currency: str = "USD"
     inline_fallback: bool = False
-    id_param: str = "item_id"
-    name_param: str = "market_hash_name"
 
 
 # Accepted layouts of each marketplace, in the order they are tried.
@@ -63,11 +61,9 @@ PROFILES: dict[str, SourceProfile] = {
     "buff163": SourceProfile(
         layouts=(Layout("data.items", unit="milliseconds"), Layout("items", unit="milliseconds")),
         default_currency="CNY",
-        id_param="goods_id",
     ),
     "csmoney": SourceProfile(
         layouts=(Layout("history", unit="milliseconds"), Layout("data.history", unit="milliseconds")),
-        name_param="name",
     ),
     "csfloat": SourceProfile(
         layouts=(
@@ -150,43 +146,6 @@ def parse_array(arr: Column, layout: Layout, default_currency: str) -> Column:
     return F.transform(values, judged)
 
 
-def _parse_layout(doc: Column, layout: Layout, default_currency: str) -> Column:
-    arr = F.try_variant_get(doc, f"$.{layout.path}", "array<variant>")
-    return parse_array(arr, layout, default_currency)
-
-
-def _layout_slots(source: Column, doc: Column) -> list[Column]:
-    """Per layout slot k, the parsed rows of the source's k-th layout (null if none)."""
-    slots = max(len(p.layouts) for p in PROFILES.values())
-    out: list[Column] = []
-    for k in range(slots):
-        expr = None
-        for name, profile in PROFILES.items():
-            if k >= len(profile.layouts):
-                continue
-            parsed = _parse_layout(doc, profile.layouts[k], profile.default_currency)
-            expr = F.when(source == name, parsed) if expr is None else expr.when(source == name, parsed)
-        out.append(expr)
-    return out
-
-
-def _matches(rows: Column) -> Column:
-    return F.coalesce((F.size(rows) > 0) & F.forall(rows, lambda p: p["ok"]), F.lit(False))
-
-
-def _strip_point(rows: Column) -> Column:
-    return F.transform(
-        rows,
-        lambda p: F.struct(
-            p["position"].alias("position"),
-            p["timestamp_utc"].alias("timestamp_utc"),
-            p["price"].alias("price"),
-            p["volume"].alias("volume"),
-            p["currency"].alias("currency"),
-        ),
-    )
-
-
 def inline_points(text: Column) -> Column:
     """Points of the ``var line1 = [...]`` series embedded in an HTML page (null if unusable).
 
@@ -219,48 +178,6 @@ def inline_points(text: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), parsed)
 
 
-def parse_responses_per_row(responses: DataFrame) -> DataFrame:
-    """Add ``json_points``, ``inline_points`` and ``points`` (the points used) to each response.
-
-    Needs no shuffle, but evaluates layouts inside higher-order functions;
-    :func:`parse_responses` gives the same result faster.
-
-    ``json_points`` come from the first matching JSON layout of the source
-    (status below 400, valid UTF-8 JSON body); ``inline_points`` from the
-    embedded series of steam pages (status below 400); ``points`` are the
-    JSON points, falling back to the embedded series for steam.  The body is
-    dropped, so the result is narrow.
-    """
-    ok_status = F.col("status_code") < 400
-    text = F.col("body").cast("string")
-    df = responses.withColumn(
-        "_doc",
-        F.when(ok_status & F.is_valid_utf8(text), F.try_parse_json(text)),
-    )
-    slots = _layout_slots(F.col("source"), F.col("_doc"))
-    for k, slot in enumerate(slots):
-        df = df.withColumn(f"_slot{k}", slot)
-    chosen = None
-    for k in range(len(slots)):
-        rows = F.col(f"_slot{k}")
-        chosen = F.when(_matches(rows), rows) if chosen is None else chosen.when(_matches(rows), rows)
-    df = df.withColumn("json_points", _strip_point(chosen))
-    html = F.make_valid_utf8(text)
-    inline_sources = [name for name, p in PROFILES.items() if p.inline_fallback]
-    df = df.withColumn(
-        "inline_points",
-        F.when(ok_status & F.col("source").isin(*inline_sources), inline_points(html)),
-    )
-    df = df.withColumn(
-        "points",
-        F.coalesce(
-            F.col("json_points"),
-            F.when(F.col("source").isin(*inline_sources), F.col("inline_points")),
-        ),
-    )
-    return df.drop("_doc", "body", *[f"_slot{k}" for k in range(len(slots))])
-
-
 def explode_points(parsed: DataFrame, column: str = "points") -> DataFrame:
     """One row per point of the given points column."""
     rows = parsed.select("response_id", "run_id", "source", "item_id", F.explode(column).alias("p"))
@@ -283,9 +200,9 @@ def extract_json_points(responses: DataFrame) -> DataFrame:
 
 
 def extract_inline_points(responses: DataFrame) -> DataFrame:
-    """Points of steam pages' embedded ``line1`` series."""
-    steam = responses.where(F.col("source") == "steam")
-    return explode_points(parse_responses(steam), "inline_points")
+    """Points of steam pages' embedded ``line1`` series: one projection, no shuffle."""
+    pages = responses.where((F.col("source") == "steam") & (F.col("status_code") < 400))
+    return explode_points(pages.withColumn("points", inline_points(F.make_valid_utf8(F.col("body").cast("string")))))
 
 
 def ingest_responses(responses: DataFrame) -> DataFrame:
@@ -355,8 +272,8 @@ def normalize_observations(responses: DataFrame) -> DataFrame:
 
 # Element-wise parsing -------------------------------------------------------
 #
-# The projection above parses layout arrays inside higher-order functions,
-# which Spark evaluates without generated code.  The version below explodes
+# Higher-order functions, as above, are evaluated without generated code, which
+# takes about half as long again for whole responses.  The parser below explodes
 # every layout array into element rows, types each element with ordinary
 # (compiled) column expressions, and regroups the elements by response: a
 # layout matches when it has elements and all of them parsed.  A group is

@@ -14,6 +14,7 @@ from marketlake.operators import outcomes as O
 from marketlake.operators import targets as T
 from marketlake.sources import responses as S
 from marketlake.sources.catalog_files import read_catalog
+from marketlake.streaming import ingest
 
 RESP = (
     "response_id BIGINT, run_id STRING, source STRING, item_id STRING, attempt INT, url STRING, "
@@ -66,13 +67,14 @@ def test_outcomes_history_and_gate(spark):
         resp(21, "buff163", "a", 2, 429, b"slow", minutes=2),
         resp(30, "csmoney", "a", 1, 200, {"history": [{"timestamp": 1_700_000_000_000, "price": -5}]}, minutes=3),
     ]
-    chosen = O.choose_responses(O.judged_responses(S.parse_responses(responses(spark, rows)).drop("json_points", "inline_points")))
+    judged = O.judged_responses(S.parse_responses(responses(spark, rows)).drop("json_points", "inline_points"))
+    chosen = O.choose_responses(judged)
     out = {r.source: r for r in O.classify_outcomes(chosen).collect()}
     assert (out["steam"].success, out["steam"].attempts, out["steam"].response_id, out["steam"].point_count) == (True, 2, 11, 1)
     assert out["steam"].started_at == T0.replace(tzinfo=None) and out["steam"].finished_at == (T0 + dt.timedelta(minutes=5)).replace(tzinfo=None)
     assert (out["buff163"].success, out["buff163"].reason, out["buff163"].response_id) == (False, "connector-http-error", 21)
     assert (out["csmoney"].success, out["csmoney"].point_count) == (True, 0)
-    history = O.build_history(chosen)
+    history = O.build_history(judged)
     assert [(r.source, r.price, r.price_basis) for r in history.collect()] == [("steam", 2.0, "listing")]
     runs = spark.createDataFrame(
         [("run-a", "b1", 1, T0, T0 + dt.timedelta(seconds=90), None, None, 3)],
@@ -150,7 +152,7 @@ def test_read_catalog_forms_and_targets(spark):
         T.limit_targets(T.build_targets(read_catalog(files)), empty, 5).collect()
 
 
-def test_two_parsers_agree(spark):
+def test_first_complete_layout_is_used(spark):
     rows = [
         resp(1, "steam", "a", 1, 200, {"prices": [{"timestamp": 1_700_000_000, "price": 1}, {"timestamp": "bad", "price": 1}],
                                       "history": [{"timestamp": "2026-01-02T03:00:00", "price": "2.5", "volume": " 7 "}]}),
@@ -160,10 +162,23 @@ def test_two_parsers_agree(spark):
         resp(5, "steamdt", "e", 1, 200, {"data": {"history": []}, "history": [5, {"timestamp": 1, "price": 1}]}),
         resp(6, "unknown", "f", 1, 200, {"prices": [{"timestamp": 1, "price": 1}]}),
     ]
-    df = responses(spark, rows)
-    cols = ["response_id", "json_points", "inline_points", "points"]
-    a = {r.response_id: r for r in S.parse_responses(df).select(*cols).collect()}
-    b = {r.response_id: r for r in S.parse_responses_per_row(df).select(*cols).collect()}
-    assert a == b
-    assert [p.price for p in a[1].points] == [2.5] and a[1].points[0].volume == 7
-    assert a[3].points is None and a[5].points is None and a[6].points is None
+    found = {r.response_id: r.points for r in S.parse_responses(responses(spark, rows)).collect()}
+    assert [(p.price, p.volume) for p in found[1]] == [(2.5, 7)]
+    assert [p.price for p in found[2]] == [3] and [p.volume for p in found[4]] == [2, 4]
+    assert found[3] is None and found[5] is None and found[6] is None
+    inline = S.extract_inline_points(responses(spark, rows))
+    assert sorted((p.response_id, p.position, p.volume) for p in inline.collect()) == [(4, 0, 2), (4, 1, 4)]
+
+
+def test_late_attempt_replaces_streamed_history(spark, tmp_path):
+    folder, out = f"{tmp_path}/in", f"{tmp_path}/out"
+
+    def arrive(*rows):
+        responses(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        ingest.stream_price_responses(spark, folder, out, f"{tmp_path}/checkpoint").awaitTermination()
+        return sorted((r.run_id, r.price) for r in ingest.read_stream_history(spark, out).collect())
+
+    good = {"prices": [{"timestamp": 1_700_000_000, "price": 2.0}]}
+    unusable = {"prices": [{"timestamp": 1_700_000_000, "price": 0}]}
+    assert arrive(resp(1, "steam", "a", 2, 200, good), resp(2, "steam", "a", 1, 200, good, run="run-b")) == [("run-a", 2.0), ("run-b", 2.0)]
+    assert arrive(resp(3, "steam", "a", 1, 200, unusable)) == [("run-b", 2.0)]
