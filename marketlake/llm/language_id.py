@@ -8,6 +8,7 @@ no longer one is.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from marketlake.llm.common import read_corpus, stored
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-#: The classifier is fitted on about so many labelled documents, chosen by a hash of their ids, and keeps so many words and n-grams.
+#: For each language, the classifier is fitted on about so many labelled documents, chosen by a hash, and keeps so many words and n-grams.
 FITTED_DOCUMENTS, KEPT_WORDS, KEPT_GRAMS = 5000, 100_000, 100_000
 #: Score vectors of words that a Python worker keeps.
 KEPT_SCORES = 1 << 18
@@ -32,10 +33,10 @@ class LanguageModel:
     """Log frequencies by language: of words, and of n-grams of each length."""
 
     languages: list[str]
-    words: dict[str, list[float]]
-    grams: dict[str, list[float]]
+    words: dict[str, array]
+    grams: dict[str, array]
 
-    def word_scores(self, word: str) -> list[float]:
+    def word_scores(self, word: str) -> array | list[float]:
         """Log frequency of a word in each language, or the mean of its longest known n-grams."""
         if known := self.words.get(word):
             return known
@@ -46,25 +47,34 @@ class LanguageModel:
         return [0.0] * len(self.languages)
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, list[float]]:
-    """The ``most`` frequent units, with smoothed log frequencies by language."""
+def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, array]:
+    """The ``most`` frequent units of each language, with smoothed log frequencies in all languages.
+
+    What a language lacks has the same frequency in all of them. Otherwise one
+    with few texts would claim the rare words of the others.
+    """
     sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n_{k}") for k, lang in enumerate(languages)]
-    wide = stored(counts.groupBy("unit").agg(F.sum("n").alias("n"), *sums), "language-id")
-    totals = wide.agg(*(F.sum(f"n_{k}") for k in range(len(languages)))).first()
-    rows = wide.orderBy(F.desc("n"), "unit").limit(most).collect()
-    return {r["unit"]: [float(np.log((r[f"n_{k}"] + 0.5) / ((totals[k] or 0) + 1))) for k in range(len(languages))] for r in rows}
+    wide = stored(counts.groupBy("unit").agg(*sums), "language-id")
+    totals = np.array([n or 0 for n in wide.agg(*(F.sum(f"n_{k}") for k in range(len(languages)))).first()], float)
+    found: dict[str, array] = {}
+    for k in range(len(languages)):
+        for unit, *n in wide.where(F.col(f"n_{k}") > 0).orderBy(F.desc(f"n_{k}"), "unit").limit(most).collect():
+            if unit not in found:
+                found[unit] = array("f", np.log(np.array(n) / np.maximum(totals, 1) + 0.5 / (totals.max() + 1)))
+    return found
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from documents with a text and a language.
 
-    All their rows are counted, and about ``FITTED_DOCUMENTS`` of them are read.
-    Without labelled rows the model knows no language.
+    All their rows are counted by language. About ``FITTED_DOCUMENTS`` are read
+    for each, or all if it has fewer, so rare languages are learnt whatever the
+    size of the others. Without labelled rows the model knows no language.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    total = usable.count()
-    part = min(1.0, FITTED_DOCUMENTS / max(total, 1))
-    chosen = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < part * 1_000_000)
+    parts = usable.groupBy(F.col(lang_col).alias("part_lang")).agg((F.lit(float(FITTED_DOCUMENTS)) / F.count("*")).alias("part"))
+    place = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 53)) / float(1 << 53)
+    chosen = usable.join(F.broadcast(parts), F.col(lang_col) == F.col("part_lang")).where(place < F.col("part"))  # a row for each language
     words = chosen.select(F.col(lang_col).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("unit"))
     words = stored(words.groupBy("lang", "unit").agg(F.count("*").alias("n")), "language-id")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
@@ -113,7 +123,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     go to the first language by name. Null and repeated ids pass through. Other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by KEPT_WORDS and KEPT_GRAMS
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by KEPT_WORDS and KEPT_GRAMS for each language
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
