@@ -26,7 +26,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = identify_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:  # no document has a label to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 
