@@ -41,7 +41,7 @@ RULES = (
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, base=False),
 )
 
-LEDGER = "blob BINARY, rules ARRAY<STRING>, spans ARRAY<STRUCT<start: INT, rank: INT, kind: STRING, end: INT>>"
+LEDGER = "blob BINARY, rules ARRAY<STRING>, spans ARRAY<STRUCT<start: INT, rank: INT, kind: STRING, end: INT, rule: STRING>>"
 
 
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -55,12 +55,12 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     groups = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     gaps = F.split(text, rule.pattern, -1)
     pieces = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), groups.alias("group"))
-    empty = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int>>")
+    empty = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, rule: string>>")
 
     def step(acc: Column, piece: Column) -> Column:
         start = acc["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"), F.lit(rule.key).alias("rule"))
         long_enough = F.coalesce(F.length(piece["group"]) >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(long_enough, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
@@ -100,16 +100,23 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
         (F.col("blob") == F.col("new_blob")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
     )
     found = F.concat(*(
-        F.when(F.array_contains("due", r.key), _spans(F.col("text"), r, i)).otherwise(F.array().cast("array<struct<start: int, rank: int, kind: string, end: int>>"))
+        F.when(F.array_contains("due", r.key), _spans(F.col("text"), r, i)).otherwise(F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, rule: string>>"))
         for i, r in enumerate(rules)
     ))
     fresh.select("blob", F.col("due").alias("rules"), found.alias("spans")).write.mode("append").parquet(ledger)
 
-    kinds = F.array(*(F.lit(r.kind) for r in rules))
+    def current(span: Column) -> Column:
+        """Whether a rule of this scan found the span. Older ledgers name the rule only in the row, by kind and version."""
+        of_row = F.get(F.filter("rules", lambda key: key.startswith(F.concat(span["kind"], F.lit("@")))), F.lit(0))
+        return F.array_contains(F.array(*map(F.lit, keys)), F.coalesce(span["rule"], of_row))
+
+    def place(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("start", "rank", "kind", "end")))
+
     findings = (
         _read_ledger(spark, ledger).where((F.size("spans") > 0) & F.arrays_overlap("rules", F.array(*map(F.lit, keys))))
+        .withColumn("spans", F.transform(F.filter("spans", current), place))
         .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("found"))
-        .withColumn("found", F.filter("found", lambda s: F.array_contains(kinds, s["kind"])))
     )
     findings = stored(findings, "secret-scan")
     return paths.join(findings, "blob", "left").select("doc_id", F.coalesce("found", F.array().cast(findings.schema["found"].dataType)).alias("found"))
