@@ -30,7 +30,7 @@ BAND_ROWS = 5
 BANDS = REGISTERS // BAND_ROWS
 TILE_ROWS = 1000
 #: Standard errors by which an estimate may fall short of the threshold and still be checked.
-MARGIN = 4.0
+MARGIN = 6.0
 #: Distinct words whose hashes a Python worker keeps.
 KEPT_WORDS = 1 << 19
 
@@ -151,8 +151,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     row has that id). Texts without words, or null, are linked with nothing, and
     so are rows with a null id. Rows that share an id count as one document.
     Other columns are ignored; an empty input gives an empty result. With 25
-    bands of 5 registers a pair at 85 % shares a band with a chance of 1 - 4e-7,
-    and at 80 % of 1 - 5e-5.
+    bands of 5 registers a pair at 85 % shares no band with a chance of 4e-7, and
+    at 80 % of 5e-5. With all registers filled, the estimate from the sketches
+    drops a pair right at either threshold with a chance of at most 5e-8. So at
+    most 5e-7 of such pairs are lost at 85 %, and 5e-5 at 80 %.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -10,7 +10,7 @@ import pytest
 
 from marketlake.llm.components import components
 from marketlake.llm.exact_dedup import exact_duplicates
-from marketlake.llm.near_dedup import near_duplicates
+from marketlake.llm.near_dedup import REGISTERS, near_duplicates, similar
 from marketlake.llm.vector_dedup import linked_pairs, near_vectors
 
 
@@ -97,3 +97,9 @@ def test_quantising_loses_no_pair():
     cosines = (a / np.linalg.norm(a, axis=1)[:, None]) @ (b / np.linalg.norm(b, axis=1)[:, None]).T
     found = {(int(i), int(j)) for x, y in linked_pairs(a, b, 0.7) for i, j in zip(x, y, strict=True)}
     assert found == set(zip(*(x.tolist() for x in np.nonzero(cosines >= 0.7)), strict=True))
+
+
+def test_sketches_far_below_the_threshold_are_still_checked():
+    one = np.arange(1, REGISTERS + 1, dtype=np.uint16)
+    other = np.where(np.arange(REGISTERS) < 84, one, one + 1000).astype(np.uint16)  # 66 % agree, as one pair in 10,000 at 80 % does
+    assert similar(0, np.stack([one, other]), np.array([1000, 1000]), np.array([1]), 0.8)[1].all()
