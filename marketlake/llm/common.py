@@ -39,6 +39,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def finite_vector(vector: Column) -> Column:
+    """Whether a vector is there, without null, NaN or infinite components."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case, as UTF-8 (``bytes`` methods know ASCII only)."""
     return text.encode("utf-8", "replace").lower().split() if text else []

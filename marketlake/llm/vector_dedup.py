@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import Forest, in_groups, in_tiles, read_corpus, stored
+from marketlake.llm.common import Forest, finite_vector, in_groups, in_tiles, read_corpus, stored
 from marketlake.llm.components import components
 
 TILE_ROWS = 2000
@@ -95,8 +95,7 @@ def near_vectors(vectors: DataFrame, threshold: float, id_col: str = "vec_id", v
     id_type = vectors.schema[id_col].dataType.simpleString()
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.struct(F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")).alias("row"))
     rows = stored(rows.groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*"), "vector-dedup")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite_vector(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     usable = usable.withColumn("group", F.concat_ws("-", F.col("label").cast("string"), F.size("vector").cast("string")))
     sizes = usable.groupBy("group").agg(F.count("*").alias("size"))
     tiled = in_tiles(usable.join(sizes, "group"), "group", "size", "vec_id", TILE_ROWS).select("vec_id", "vector", "tile", "pair")
