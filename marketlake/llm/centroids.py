@@ -14,8 +14,8 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import finite_vector, read_corpus, stored
@@ -57,24 +57,48 @@ def block_distances(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (block**2).sum(1)[:, None] - 2 * (block @ centroids.T) + (centroids**2).sum(1)
 
 
-def _totals(pieces: RDD, centroids: np.ndarray) -> RDD:
-    """(chunk, distances of its vectors to all centroids): each block's part is added up."""
+def _totals(pieces: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """``chunk`` and ``total``, the distances of each of its vectors to all centroids: blocks are added up."""
     slices = [centroids[:, at : at + COLUMNS] for at in range(0, centroids.shape[1], COLUMNS)]
-    return pieces.map(lambda piece: (piece[0][1], block_distances(piece[1].astype(float), slices[piece[0][0]]))).reduceByKey(add)
 
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in (frame for frame in frames if len(frame)):
+            parts = [block_distances(_values(values, slices[block]), slices[block]) for block, values in zip(frame["block"], frame["values"], strict=True)]
+            yield pd.DataFrame({"chunk": frame["chunk"], "part": [list(x.astype(np.int64)) for x in parts]})
 
-def _averaged(pieces: RDD, totals: RDD, centroids: np.ndarray) -> np.ndarray:
-    """New centroids: each block averages its own columns over the vectors nearest to each."""
-    size, blocks, parts = len(centroids), -(-centroids.shape[1] // COLUMNS), pieces.getNumPartitions()
+    parts = pieces.mapInPandas(measure, "chunk long, part array<array<long>>").groupBy("chunk").agg(F.collect_list("part").alias("parts"))  # one part a block
+    added = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], lambda total, part: F.zip_with(total, part, lambda x, y: F.zip_with(x, y, add)))
+    return parts.select("chunk", added.alias("total"))
+
+
+def _nearest(distances: Column) -> Column:
+    """The nearest centroid; of equally near ones, the first."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _values(values: bytes, centroids: np.ndarray) -> np.ndarray:
+    return np.frombuffer(values, "<i4").reshape(-1, centroids.shape[1]).astype(float)
 
-    def sums(piece: tuple) -> tuple:
-        (block, _), (values, nearest) = piece
-        member = (nearest[:, None] == np.arange(size)).astype(float)
-        return block, np.c_[member.sum(0), member.T @ values].astype(np.int64)
 
-    nearest = totals.flatMap(lambda x: [((block, x[0]), x[1].argmin(1)) for block in range(blocks)]).partitionBy(parts)
-    found = dict(pieces.join(nearest, parts).map(sums).reduceByKey(add).collect())  # one row a block
-    count, new = found[0][:, :1], np.hstack([found[block][:, 1:] for block in range(blocks)])
+def _averaged(pieces: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """New centroids: each block averages its own columns over the vectors nearest to each."""
+    size, slices = len(centroids), [centroids[:, at : at + COLUMNS] for at in range(0, centroids.shape[1], COLUMNS)]
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for block, values, nearest in zip(frame["block"], frame["values"], frame["nearest"], strict=True):
+                member = (np.asarray(nearest)[:, None] == np.arange(size)).astype(float)
+                total[block] = total.get(block, 0) + np.c_[member.sum(0), member.T @ _values(values, slices[block])].astype(np.int64)
+        if total:
+            yield pd.DataFrame({"block": list(total), "sums": [x.ravel() for x in total.values()]})
+
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(len(slices) - 1)))
+    nearest = _totals(pieces, centroids).select("chunk", F.transform("total", _nearest).alias("nearest"), blocks.alias("block"))
+    found = pieces.join(nearest, ["chunk", "block"]).select("block", "values", "nearest").mapInPandas(sums, "block int, sums array<long>")
+    found = found.select("block", F.posexplode("sums")).groupBy("block", "pos").agg(F.sum("col").alias("sum")).toPandas()  # as many numbers as the centroids have
+    new = [x["sum"].to_numpy().reshape(size, -1) for _, x in found.sort_values(["block", "pos"]).groupby("block")]
+    count, new = new[0][:, :1], np.hstack([x[:, 1:] for x in new])
     return np.where(count > 0, new // np.maximum(count, 1), centroids).astype(float)
 
 
@@ -107,21 +131,15 @@ def cluster_vectors(
 
     packed = stored(_packed(usable), "centroids")
     parts = max(spark.sparkContext.defaultParallelism, packed.count() * -(-dimensions // COLUMNS) // TASK_PIECES)
-    pieces = packed.select("chunk", F.size("ids"), F.posexplode("blocks")).rdd
-    # Shuffled once: later rounds read the same shuffle files.
-    pieces = pieces.map(lambda r: ((r[2], r[0]), np.frombuffer(r[3], "<i4").reshape(r[1], -1))).partitionBy(parts)
+    # Shuffled once and kept on the executors' disks; what is lost with one is read again from the stored table.
+    pieces = packed.select("chunk", F.posexplode("blocks").alias("block", "values")).repartition(parts, "chunk", "block").persist(StorageLevel.DISK_ONLY)
     for _ in range(rounds):
-        before, centroids = centroids, _averaged(pieces, _totals(pieces, centroids), centroids)
+        before, centroids = centroids, _averaged(pieces, centroids)
         if (before == centroids).all():  # further rounds would change nothing
             break
-
-    def rows(chunk: tuple) -> Iterator[tuple]:
-        _, (ids, total) = chunk
-        return zip(ids, total.argmin(1).tolist(), total.min(1).astype(np.int64).tolist(), strict=True)
-
-    ids = packed.select("chunk", "ids").rdd.map(tuple)
-    found = spark.createDataFrame(ids.join(_totals(pieces, centroids), parts).flatMap(rows), "id string, cluster int, distance long", verifySchema=False)
-    found = stored(found, "centroids")
+    found = packed.select("chunk", "ids").join(_totals(pieces, centroids), "chunk").select(F.inline(F.arrays_zip("ids", "total")).alias("id", "total"))
+    found = stored(found.select("id", _nearest(F.col("total")).alias("cluster"), F.array_min("total").alias("distance")), "centroids")
+    pieces.unpersist()
     sums = {r["cluster"]: r["distance"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("distance")).collect()}  # one row a cluster
     digests = [hashlib.sha256(",".join(str(int(x)) for x in row).encode()).hexdigest() for row in centroids]
     about = spark.createDataFrame([(k, n, sum(sums.values()), digests[k]) for k, n in sums.items()], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
