@@ -8,7 +8,6 @@ no longer one is.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,52 +15,107 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marketlake.llm.common import read_corpus, stored
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-#: For each language, the classifier is fitted on about so many labelled documents, chosen by a hash, and keeps so many words and n-grams.
-FITTED_DOCUMENTS, KEPT_WORDS, KEPT_GRAMS = 5000, 100_000, 100_000
-#: Score vectors of words that a Python worker keeps.
-KEPT_SCORES = 1 << 18
+#: For each language, the classifier is fitted on about so many labelled documents, chosen by a hash.
+FITTED_DOCUMENTS = 5000
+#: Memory for the score vectors of words that a Python worker keeps, and the share of a kept word besides its vector.
+KEPT_BYTES, WORD_BYTES = 32 << 20, 128
+#: N-grams looked up at a time.
+GRAMS_AT_ONCE = 1 << 16
+
+
+def hashed(units: list[str]) -> np.ndarray:
+    """The same 64-bit hashes as Spark's ``xxhash64``."""
+    return np.fromiter((xxh64_intdigest(u.encode("utf-8", "replace"), 42) for u in units), np.uint64, len(units)).view(np.int64)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Log frequencies by language: of words, and of n-grams of each length."""
+class UnitScores:
+    """For each unit, by the hash of its text, what it adds to the score of each language that has it.
 
-    languages: list[str]
-    words: dict[str, array]
-    grams: dict[str, array]
-
-    def word_scores(self, word: str) -> array | list[float]:
-        """Log frequency of a word in each language, or the mean of its longest known n-grams."""
-        if known := self.words.get(word):
-            return known
-        marked = f"<{word}>"
-        for n in range(LONGEST_GRAM, 0, -1):
-            if found := [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n]))]:
-                return [sum(column) / len(found) for column in zip(*found, strict=True)]
-        return [0.0] * len(self.languages)
+    A language without the unit gets nothing, so memory grows with what was
+    seen and not with the number of languages.
+    """
 
+    keys: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> UnitScores:
+        """From rows of ``key``, ``language`` (its number) and ``gain``."""
+        rows = rows.sort_values(["key", "language"])
+        keys, starts = np.unique(rows["key"].to_numpy(np.int64), return_index=True)
+        return cls(keys, np.r_[starts, len(rows)], rows["language"].to_numpy(np.int32), rows["gain"].to_numpy(np.float32))
+
+    def add(self, units: list[str], rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Add each known unit's gains to its row of ``scores``; returns which units are known."""
+        if not len(self.keys):
+            return np.zeros(len(units), bool)
+        wanted = hashed(units)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        known = self.keys[at] == wanted
+        first, last = self.starts[at[known]], self.starts[at[known] + 1]
+        sizes = last - first
+        flat = np.repeat(last - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        np.add.at(scores, (np.repeat(rows[known], sizes), self.languages[flat]), self.gains[flat])
+        return known
 
-def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, array]:
-    """The ``most`` frequent units of each language, with smoothed log frequencies in all languages.
 
-    What a language lacks has the same frequency in all of them. Otherwise one
-    with few texts would claim the rare words of the others.
+@dataclass(frozen=True)
+class LanguageModel:
+    """Languages, and the scores of all words and of all n-grams that the fitted documents hold."""
+
+    languages: list[str]
+    words: UnitScores
+    grams: UnitScores
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """A row for each word: its log frequency by language, or the mean of its longest known n-grams."""
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        left = np.flatnonzero(~self.words.add(words, np.arange(len(words)), scores))
+        for n in range(LONGEST_GRAM, 0, -1):
+            found = np.zeros(len(words), np.int64)
+            for grams, owners in _grams(words, left, n):
+                found += np.bincount(owners[self.grams.add(grams, owners, scores)], minlength=len(words))
+            scores /= np.maximum(found, 1)[:, None]
+            left = left[found[left] == 0]
+        return scores
+
+
+def _grams(words: list[str], rows: np.ndarray, n: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """All n-grams of the chosen words, with the row of each one's word, a bounded number at a time."""
+    grams, owners = [], []
+    for row in rows.tolist():
+        marked = f"<{words[row]}>"
+        for at in range(len(marked) - n + 1):
+            grams.append(marked[at : at + n])
+            owners.append(row)
+            if len(grams) >= GRAMS_AT_ONCE:
+                yield grams, np.array(owners)
+                grams, owners = [], []
+    if grams:
+        yield grams, np.array(owners)
+
+
+def _gains(counts: DataFrame, languages: list[str]) -> UnitScores:
+    """Smoothed log frequencies of units, over that of a unit which a language lacks.
+
+    That one is the same in all languages. Otherwise one with few texts would
+    claim the rare words of the others.
     """
-    sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n_{k}") for k, lang in enumerate(languages)]
-    wide = stored(counts.groupBy("unit").agg(*sums), "language-id")
-    totals = np.array([n or 0 for n in wide.agg(*(F.sum(f"n_{k}") for k in range(len(languages)))).first()], float)
-    found: dict[str, array] = {}
-    for k in range(len(languages)):
-        for unit, *n in wide.where(F.col(f"n_{k}") > 0).orderBy(F.desc(f"n_{k}"), "unit").limit(most).collect():
-            if unit not in found:
-                found[unit] = array("f", np.log(np.array(n) / np.maximum(totals, 1) + 0.5 / (totals.max() + 1)))
-    return found
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}  # a row for each language
+    unseen = 0.5 / (max(totals.values()) + 1)
+    about = counts.sparkSession.createDataFrame([(lang, k, float(totals.get(lang, 1))) for k, lang in enumerate(languages)], "lang string, language int, total double")
+    gain = F.log(F.col("n") / F.col("total") / unseen + 1).cast("float")
+    return UnitScores.of(counts.join(F.broadcast(about), "lang").select(F.xxhash64("unit").alias("key"), "language", gain.alias("gain")).toPandas())
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -69,7 +123,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     All their rows are counted by language. About ``FITTED_DOCUMENTS`` are read
     for each, or all if it has fewer, so rare languages are learnt whatever the
-    size of the others. Without labelled rows the model knows no language.
+    size of the others. Every word of these documents is known afterwards.
+    Without labelled rows the model knows no language.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     parts = usable.groupBy(F.col(lang_col).alias("part_lang")).agg((F.lit(float(FITTED_DOCUMENTS)) / F.count("*")).alias("part"))
@@ -79,7 +134,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     words = stored(words.groupBy("lang", "unit").agg(F.count("*").alias("n")), "language-id")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], {}, {})
+        none = UnitScores.of(pd.DataFrame({"key": [], "language": [], "gain": []}))
+        return LanguageModel([], none, none)
     marked = F.concat(F.lit("<"), "unit", F.lit(">"))
 
     def grams(n: int) -> Column:
@@ -87,29 +143,30 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.substring(marked, i, F.lit(n)))
 
     pieces = words.select("lang", "n", F.explode(F.concat(*(grams(n) for n in range(1, LONGEST_GRAM + 1)))).alias("unit"))
-    pieces = pieces.groupBy("lang", "unit").agg(F.sum("n").alias("n"))
-    return LanguageModel(languages, _log_frequencies(words, languages, KEPT_WORDS), _log_frequencies(pieces, languages, KEPT_GRAMS))
+    pieces = stored(pieces.groupBy("lang", "unit").agg(F.sum("n").alias("n")), "language-id")
+    return LanguageModel(languages, _gains(words, languages), _gains(pieces, languages))
 
 
 class _Rows(dict):
-    """Row numbers of words in a score table, filled on first use and emptied when full."""
+    """Row numbers of words in a score table, filled text by text and emptied when full."""
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
-        self.model, self.table = model, np.zeros((KEPT_SCORES, len(model.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.table[row] = self.model.word_scores(word)
-        return row
+        self.model, self.size = model, KEPT_BYTES // (WORD_BYTES + 4 * len(model.languages))
+        self.table = np.zeros((self.size, len(model.languages)), np.float32)
 
     def total(self, words: list[str]) -> np.ndarray:
         """Summed scores of the words, a bounded number at a time."""
-        total, step = np.zeros(len(self.model.languages)), KEPT_SCORES // 4
+        total, step = np.zeros(len(self.model.languages)), self.size // 4
         for at in range(0, len(words), step):
-            if len(self) > KEPT_SCORES - step:
-                self.clear()
             part = words[at : at + step]
+            new = [w for w in dict.fromkeys(part) if w not in self]
+            if len(self) + len(new) > self.size:
+                self.clear()
+                new = list(dict.fromkeys(part))
+            if new:
+                self.table[len(self) : len(self) + len(new)] = self.model.scores(new)
+                self.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
             total += self.table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(0, dtype=np.float64)
         return total
 
@@ -123,7 +180,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     go to the first language by name. Null and repeated ids pass through. Other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by KEPT_WORDS and KEPT_GRAMS for each language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by FITTED_DOCUMENTS for each language
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
