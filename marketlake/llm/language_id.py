@@ -49,11 +49,23 @@ class UnitScores:
     gains: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> UnitScores:
-        """From rows of ``key``, ``language`` (its number) and ``gain``."""
-        rows = rows.sort_values(["key", "language"])
-        keys, starts = np.unique(rows["key"].to_numpy(np.int64), return_index=True)
-        return cls(keys, np.r_[starts, len(rows)], rows["language"].to_numpy(np.int32), rows["gain"].to_numpy(np.float32))
+    def of(cls, rows: DataFrame) -> UnitScores:
+        """From rows of ``key``, ``language`` (its number) and ``gain``; each task hands over its part as packed numbers."""
+        kinds = {"key": np.int64, "language": np.int32, "gain": np.float32}
+
+        def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            if found := list(frames):
+                yield pd.DataFrame({c: [pd.concat(found)[c].to_numpy(kind).tobytes()] for c, kind in kinds.items()})
+
+        parts = rows.mapInPandas(pack, "key binary, language binary, gain binary").collect()
+        keys, languages, gains = (np.frombuffer(b"".join(r[c] for r in parts), kind) for c, kind in kinds.items())
+        order = np.argsort(keys, kind="stable")
+        distinct, starts = np.unique(keys[order], return_index=True)
+        return cls(distinct, np.r_[starts, len(keys)], languages[order], gains[order])
+
+    @classmethod
+    def none(cls) -> UnitScores:
+        return cls(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
 
     def add(self, units: list[str], rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Add each known unit's gains to its row of ``scores``; returns which units are known."""
@@ -115,7 +127,7 @@ def _gains(counts: DataFrame, languages: list[str]) -> UnitScores:
     unseen = 0.5 / (max(totals.values()) + 1)
     about = counts.sparkSession.createDataFrame([(lang, k, float(totals.get(lang, 1))) for k, lang in enumerate(languages)], "lang string, language int, total double")
     gain = F.log(F.col("n") / F.col("total") / unseen + 1).cast("float")
-    return UnitScores.of(counts.join(F.broadcast(about), "lang").select(F.xxhash64("unit").alias("key"), "language", gain.alias("gain")).toPandas())
+    return UnitScores.of(counts.join(F.broadcast(about), "lang").select(F.xxhash64("unit").alias("key"), "language", gain.alias("gain")))
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -134,8 +146,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     words = stored(words.groupBy("lang", "unit").agg(F.count("*").alias("n")), "language-id")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     if not languages:
-        none = UnitScores.of(pd.DataFrame({"key": [], "language": [], "gain": []}))
-        return LanguageModel([], none, none)
+        return LanguageModel([], UnitScores.none(), UnitScores.none())
     marked = F.concat(F.lit("<"), "unit", F.lit(">"))
 
     def grams(n: int) -> Column:
