@@ -25,10 +25,14 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import strip
 
-_ISO_TIME = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
-    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+# The form of nearly all times, which a cast reads as it is.
+_USUAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?$"
+# Year, month, day, hour, minute, second, fraction and zone of an ISO 8601 date or time; year, week and day of a week date.
+_ISO_PARTS = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)?$"
 )
+_ISO_WEEK = r"^(\d{4})-?W(\d\d)(?:-?([1-7]))?(?![-\d])"
 _PRICE_TEXT = r"^-?(\d+(\.\d*)?|\.\d+)$"
 _NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _SPECIAL_FLOAT = r"(?i)^[+-]?(nan|inf|infinity)$"
@@ -64,10 +68,29 @@ def _in_range(micros: Column) -> Column:
     return F.when((micros >= F.lit(MIN_MICROS)) & (micros <= F.lit(MAX_MICROS)), micros)
 
 
+def _full_time(s: Column) -> Column:
+    """Any ISO 8601 date or time written out in full, so that a cast reads it.
+
+    Week dates become calendar dates first. Then parts are set apart, and hours,
+    minutes and seconds that were left out become 00.
+    """
+    year, week, day = (F.regexp_extract(s, _ISO_WEEK, k) for k in (1, 2, 3))
+    first_monday = F.date_sub(F.next_day(F.concat(year, F.lit("-01-04")).try_cast("date"), "MON"), 7)
+    days = 7 * (week.try_cast("int") - 1) + F.coalesce(day.try_cast("int") - 1, F.lit(0))
+    s = F.when(s.rlike(_ISO_WEEK), F.concat(F.date_add(first_monday, days).cast("string"), F.regexp_replace(s, _ISO_WEEK, ""))).otherwise(s)
+    parts = F.regexp_replace(s, _ISO_PARTS, "$1-$2-$3 $4:$5:$6.$7#$8")
+    return F.regexp_replace(F.regexp_replace(parts, r"(?<=[ :])(?=[:.])", "00"), r"\.?#", "")
+
+
 def iso_timestamp(text: Column) -> Column:
-    """ISO 8601 text to a timestamp (zone-less means UTC); null if unreadable."""
+    """ISO 8601 text to a timestamp (zone-less means UTC); null if unreadable.
+
+    Dates and times may be written with or without ``-`` and ``:``, and times may
+    leave out seconds or minutes. Days may be given by week (``2026-W13-3``).
+    """
     s = strip(text)
-    return F.when(s.rlike(_ISO_TIME), s.try_cast("timestamp"))
+    usual = F.when(s.rlike(_USUAL_TIME), s.try_cast("timestamp"))
+    return usual.when(s.rlike(_ISO_PARTS) | s.rlike(_ISO_WEEK), _full_time(s).try_cast("timestamp"))
 
 
 def epoch_timestamp(number: Column, unit: str) -> Column:

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.names import with_item_id, with_parsed_name
 from marketlake.functions.text import is_missing, strip
 from marketlake.functions.variant import field, first_text, is_object
 from marketlake.schemas import CATALOG_COLUMNS, RECORD_COLUMNS, SOURCES
+from marketlake.sources.dumps import explode_listings, listing_array
+
+# How many of each source's newest dumps are searched for listings, step by step, before all are.
+SEARCHED_DUMPS: tuple[int, ...] = (1, 8, 64, 512)
 
 
 def _present(c: Column, dtype: str) -> Column:
@@ -220,11 +224,35 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def catalog_from_pages(pages: DataFrame) -> DataFrame:
-    """Canonical catalog from the newest usable dump of each source."""
-    from marketlake.sources.dumps import explode_listings
+def newest_listing_dumps(pages: DataFrame) -> list[int]:
+    """For each source, the newest successfully captured dump that gives any listing.
+
+    The search goes from the newest dumps to older ones, eight times as many in each
+    step, and ends when every source has its dump. So most pages are never
+    parsed. Only sources without a listing in their last few hundred dumps are
+    searched whole.
+    """
+    ok = pages.where(F.col("status_code") == 200)
+    newest = Window.partitionBy("source").orderBy(F.desc("captured_at_utc"), F.desc("dump_id"))
+    aged = ok.select("source", "dump_id", F.row_number().over(newest).alias("age"))
+    gives_listing = F.exists(listing_array(F.col("doc"), F.col("doc_text")), is_object)
+    found: dict[str, int] = {}
+
+    def search(part: DataFrame) -> None:
+        best = part.where(gives_listing).groupBy("source").agg(F.max(F.struct("captured_at_utc", "dump_id"))["dump_id"].alias("dump_id"))
+        found.update({r["source"]: r["dump_id"] for r in best.collect()})  # a row for each source
+
+    for most in SEARCHED_DUMPS:
+        left = aged.where((F.col("age") <= most) & ~F.col("source").isin(list(found))).select("dump_id")
+        ids = [r["dump_id"] for r in left.collect()]
+        if not ids:
+            return sorted(found.values())
+        search(ok.where(F.col("dump_id").isin(ids)))
+    search(ok.where(~F.col("source").isin(list(found))))
+    return sorted(found.values())
+
 
-    chosen = latest_dumps(pages).select(F.col("dump_id").alias("_chosen"))
-    picked = pages.join(chosen, pages["dump_id"] == chosen["_chosen"], "left_semi")
-    listings = explode_listings(picked, keep=("source",))
-    return build_catalog(listings).select(*CATALOG_COLUMNS)
+def catalog_from_pages(pages: DataFrame) -> DataFrame:
+    """Canonical catalog from each source's newest dump with listings."""
+    picked = pages.where(F.col("dump_id").isin(newest_listing_dumps(pages)))
+    return build_catalog(explode_listings(picked, keep=("source",))).select(*CATALOG_COLUMNS)
