@@ -22,7 +22,7 @@ from marketlake.llm.byte_bpe import CHUNK, ByteBpe, default_file, pieces
 from marketlake.llm.common import read_corpus
 
 #: Encoded chunks and pieces that a Python worker keeps, and the longest one kept (characters).
-KEPT_CODES, KEPT_LENGTH = 1 << 19, 64
+KEPT_CODES, KEPT_LENGTH = 1 << 17, 64
 #: Token ids decoded at a time.
 DECODED_IDS = 1 << 14
 
