@@ -110,6 +110,14 @@ def timestamp_value(j: Column, s: Column, unit: str) -> Column:
     return F.when(is_text(j), iso_timestamp(s)).otherwise(epoch_timestamp(_number(j), epoch_unit))
 
 
+def timestamp_of_unit(j: Column, s: Column, unit: Column) -> Column:
+    """Like :func:`timestamp_value`, with the unit of epoch numbers in a column."""
+    number = _number(j)
+    in_milliseconds = (unit == "milliseconds") | ((unit == "auto") & (number > 1e12))
+    micros = F.round(number * F.when(in_milliseconds, 1000.0).otherwise(1e6))
+    return F.when(is_text(j), iso_timestamp(s)).otherwise(F.timestamp_micros(_in_range(micros.try_cast("bigint"))))
+
+
 def price_value(j: Column, s: Column) -> Column:
     """Price from a raw JSON value: a number, or text keeping only digits, ``.`` and ``-``."""
     text = F.regexp_replace(s, r"[^0-9.\-]", "")

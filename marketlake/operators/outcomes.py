@@ -6,11 +6,10 @@ attempt order, else the last failed one.  Everything here starts from the
 parsed responses of :func:`marketlake.sources.responses.parse_responses`,
 which are narrow (the body is dropped), so no body ever crosses a shuffle.
 
-Scale notes.  Choosing the deciding response is one exchange keyed by job,
-shared by whole-job and running windows.  They see a few numbers and times a
-response, never its points, so a job retried many thousands of times stays
-small.  History takes the points of each job's first success by a partial
-aggregate, which keeps one response a job.
+Scale notes.  The deciding response and the job's times are found by partial
+aggregates over a few numbers a response, never its points, so a job retried
+many thousands of times is combined before it is shuffled.  History takes the
+points of each job's first success in the same way.
 """
 
 from __future__ import annotations
@@ -56,22 +55,22 @@ def clean_points(points: DataFrame) -> DataFrame:
     return points.where(usable_price(F.col("price"))).withColumn("currency", cur)
 
 
-def judged_responses(parsed: DataFrame) -> DataFrame:
-    """Replace the points of parsed responses by ``clean_points``; add ``success``, ``reason``, ``point_count`` and the points' time span.
+def with_verdict(responses: DataFrame, parsed_count: Column) -> DataFrame:
+    """Add ``success`` and ``reason`` to responses that gave ``parsed_count`` points before price cleaning.
 
     A response succeeds when its status is below 400 and it yields at least
-    one point before price cleaning; a response whose prices are all dropped
-    is still a success, with no points.
+    one point; one whose prices are all dropped is still a success.
     """
-    has_points = F.coalesce(F.size("points") > 0, F.lit(False))
-    ok = (F.col("status_code") < 400) & has_points
-    reason = F.when(ok, F.lit(None).cast("string")).when(F.col("status_code") >= 400, F.lit(HTTP_ERROR)).otherwise(
-        F.lit(UNKNOWN_SHAPE)
-    )
+    ok = (F.col("status_code") < 400) & (F.coalesce(parsed_count, F.lit(0)) > 0)
+    reason = F.when(F.col("status_code") >= 400, F.lit(HTTP_ERROR)).otherwise(F.lit(UNKNOWN_SHAPE))
+    return responses.withColumn("success", ok).withColumn("reason", F.when(~F.col("success"), reason))
+
+
+def judged_responses(parsed: DataFrame) -> DataFrame:
+    """Replace the points of parsed responses by ``clean_points``; add ``success``, ``reason``, ``point_count`` and the points' time span."""
     cleaned = F.coalesce(clean_point_array(F.col("points")), F.array().cast(parsed.schema["points"].dataType))
     return (
-        parsed.withColumn("success", ok)
-        .withColumn("reason", reason)
+        with_verdict(parsed, F.size("points"))
         .withColumn("clean_points", cleaned)
         .withColumn("point_count", F.size("clean_points").cast("bigint"))
         .withColumn("first_point_at", F.array_min(F.col("clean_points.timestamp_utc")))
@@ -87,24 +86,22 @@ def choose_responses(judged: DataFrame) -> DataFrame:
     response is the first success, else the last failure.  ``started_at``
     and ``finished_at`` are the least and greatest capture times of the
     job's responses up to and including the deciding one.
+
+    Both steps are aggregates that combine a job's responses before the
+    shuffle, however often it was retried.  ``judged`` is read twice, so it
+    should be a stored table.
     """
-    order = F.struct(F.col("attempt"), F.col("response_id"))
-    whole = Window.partitionBy(*JOB_KEY)
-    running = (
-        Window.partitionBy(*JOB_KEY)
-        .orderBy("attempt", "response_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = (
-        judged.drop("clean_points")
-        .withColumn("_order", order)
-        .withColumn("_first_ok", F.min(F.when(F.col("success"), F.col("_order"))).over(whole))
-        .withColumn("_last", F.max("_order").over(whole))
-        .withColumn("started_at", F.min("captured_at").over(running))
-        .withColumn("finished_at", F.max("captured_at").over(running))
+    rows = judged.drop("clean_points")
+    response = F.struct(*[c for c in rows.columns if c not in JOB_KEY])
+    order = F.struct("attempt", "response_id")
+    jobs = rows.groupBy(*JOB_KEY).agg(
+        F.coalesce(F.min_by(response, F.when(F.col("success"), order)), F.max_by(response, order)).alias("_chosen")
     )
-    chosen = ranked.where(F.col("_order") == F.coalesce(F.col("_first_ok"), F.col("_last")))
-    return chosen.drop("_order", "_first_ok", "_last")
+    jobs = jobs.select(*JOB_KEY, "_chosen.*")
+    last = jobs.select(*JOB_KEY, F.struct("attempt", "response_id").alias("_last"))
+    times = rows.select(*JOB_KEY, order.alias("_order"), "captured_at").join(last, list(JOB_KEY)).where(F.col("_order") <= F.col("_last"))
+    times = times.groupBy(*JOB_KEY).agg(F.min("captured_at").alias("started_at"), F.max("captured_at").alias("finished_at"))
+    return jobs.join(times, list(JOB_KEY))
 
 
 def classify_outcomes(chosen: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ run.  Each function takes a session and the folder holding the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import outcomes as O
 from marketlake.schemas import CONTEXT_HISTORY_COLUMNS
@@ -51,8 +52,11 @@ def parsed_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chosen_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The deciding response of every job."""
-    return O.choose_responses(parsed_responses(spark, root))
+    """The deciding response of every job; a few numbers for each response are stored on the way."""
+    counted = S.summarize_responses(responses(spark, root), O.usable_price)
+    path = work_folder(spark, "judged-responses")
+    O.with_verdict(counted, F.col("parsed_count")).drop("parsed_count").write.parquet(path)
+    return O.choose_responses(spark.read.parquet(path))
 
 
 def stored_responses(spark: SparkSession, root: str) -> DataFrame:

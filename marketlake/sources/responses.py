@@ -13,6 +13,7 @@ crosses a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from marketlake.functions.values import (
     inline_timestamp,
     price_value,
     raw,
+    timestamp_of_unit,
     timestamp_value,
     volume_value,
 )
@@ -330,12 +332,7 @@ def _typed_elements(rows: DataFrame) -> DataFrame:
         unit.alias("_unit"),
         default_currency.alias("_default_currency"),
     )
-    t_j, t_s = F.col("_t.j"), F.col("_t.s")
-    ts = (
-        F.when(F.col("_unit") == "milliseconds", timestamp_value(t_j, t_s, "milliseconds"))
-        .when(F.col("_unit") == "auto", timestamp_value(t_j, t_s, "auto"))
-        .otherwise(timestamp_value(t_j, t_s, "seconds"))
-    )
+    ts = timestamp_of_unit(F.col("_t.j"), F.col("_t.s"), F.col("_unit"))
     vol = volume_value(F.col("_v.j"), F.col("_v.s"))
     df = df.select(
         "*",
@@ -353,34 +350,26 @@ def _typed_elements(rows: DataFrame) -> DataFrame:
     return df.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``json_points``, ``inline_points`` and ``points`` (the points used) to each response.
+INLINE_SOURCES: tuple[str, ...] = tuple(name for name, profile in PROFILES.items() if profile.inline_fallback)
+LAYOUT_SLOTS = range(max(len(profile.layouts) for profile in PROFILES.values()))
 
-    ``json_points`` come from the first matching JSON layout of the source
-    (status below 400, valid UTF-8 JSON body); ``inline_points`` from the
-    embedded series of steam pages (status below 400); ``points`` are the
-    JSON points, falling back to the embedded series for steam.  Layout
-    elements are typed as rows and regrouped per response (one exchange
-    keyed by response id, moving element values but never bodies).  Keeps
-    response_id, run_id, source, item_id, attempt, url, status_code and
-    captured_at.
-    """
+
+def _element_rows(responses: DataFrame, inline: Callable[[Column], Column]) -> DataFrame:
+    """A typed row for each element of each layout (``slot``), and one (slot -1) with what ``inline`` makes of the embedded series."""
     ok_status = F.col("status_code") < 400
     text = F.col("body").cast("string")
-    inline_sources = [name for name, p in PROFILES.items() if p.inline_fallback]
     pre = responses.select(
         "response_id",
         *_RESPONSE_KEEP,
         F.when(ok_status & F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"),
-        F.when(ok_status & F.col("source").isin(*inline_sources), inline_points(F.make_valid_utf8(text))).alias(
-            "inline_points"
-        ),
+        F.when(ok_status & F.col("source").isin(*INLINE_SOURCES), inline_points(F.make_valid_utf8(text))).alias("_inline"),
     )
+    pre = pre.withColumn("_inline", inline(F.col("_inline")))
     arrays = _slot_arrays(F.col("source"), F.col("_doc"))
     entries = [
-        F.struct(F.lit(-1).alias("slot"), F.lit(None).cast("array<variant>").alias("arr"), F.col("inline_points").alias("inline"))
+        F.struct(F.lit(-1).alias("slot"), F.lit(None).cast("array<variant>").alias("arr"), F.col("_inline").alias("inline"))
     ] + [
-        F.struct(F.lit(k).alias("slot"), arr.alias("arr"), F.lit(None).cast(pre.schema["inline_points"].dataType).alias("inline"))
+        F.struct(F.lit(k).alias("slot"), arr.alias("arr"), F.lit(None).cast(pre.schema["_inline"].dataType).alias("inline"))
         for k, arr in enumerate(arrays)
     ]
     per_slot = pre.select("response_id", *_RESPONSE_KEEP, F.explode(F.array(*entries)).alias("_s"))
@@ -391,7 +380,63 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         F.col("_s.inline").alias("_inline"),
         F.posexplode_outer("_s.arr").alias("position", "element"),
     )
-    typed = _typed_elements(rows)
+    return _typed_elements(rows)
+
+
+def summarize_responses(responses: DataFrame, usable: Callable[[Column], Column]) -> DataFrame:
+    """How many points each response gives, without gathering them.
+
+    Adds ``parsed_count`` (points of the layout or series used), ``point_count``
+    (those whose price is ``usable``), ``first_point_at`` and ``last_point_at``.
+    The layouts count as in :func:`parse_responses`, but each response is summed up
+    in a few numbers, so that elements are neither sorted nor kept.
+    """
+
+    def counted(points: Column) -> Column:
+        kept = F.filter(points, lambda p: usable(p["price"]))
+        return F.struct(
+            F.size(points).cast("long").alias("parsed"), F.size(kept).cast("long").alias("kept"),
+            F.array_min(kept["timestamp_utc"]).alias("first"), F.array_max(kept["timestamp_utc"]).alias("last"),
+        )
+
+    typed = _element_rows(responses, lambda points: F.when(points.isNotNull(), counted(points)))
+    inline = F.col("_inline")
+    aggs = [F.max(inline["parsed"]).alias("parsed_i"), F.max(inline["kept"]).alias("kept_i"), F.max(inline["first"]).alias("first_i"), F.max(inline["last"]).alias("last_i")]
+    for k in LAYOUT_SLOTS:
+        here = (F.col("slot") == k) & F.col("element").isNotNull()
+        kept = here & usable(F.col("price"))
+        at = F.when(kept, F.col("timestamp_utc"))
+        aggs += [
+            F.count_if(here).alias(f"parsed_{k}"), F.count_if(here & ~F.col("ok")).alias(f"bad_{k}"), F.count_if(kept).alias(f"kept_{k}"),
+            F.min(at).alias(f"first_{k}"), F.max(at).alias(f"last_{k}"),
+        ]
+    found = typed.groupBy("response_id", *_RESPONSE_KEEP).agg(*aggs)
+
+    def used(name: str) -> Column:
+        value = F.when(F.lit(False), F.col(f"{name}_i"))
+        for k in LAYOUT_SLOTS:
+            value = value.when((F.col(f"parsed_{k}") > 0) & (F.col(f"bad_{k}") == 0), F.col(f"{name}_{k}"))
+        return value.otherwise(F.col(f"{name}_i"))
+
+    return found.select(
+        "response_id", *_RESPONSE_KEEP, F.coalesce(used("parsed"), F.lit(0)).alias("parsed_count"), F.coalesce(used("kept"), F.lit(0)).alias("point_count"),
+        used("first").alias("first_point_at"), used("last").alias("last_point_at"),
+    )
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add ``json_points``, ``inline_points`` and ``points`` (the points used) to each response.
+
+    ``json_points`` come from the first matching JSON layout of the source
+    (status below 400, valid UTF-8 JSON body); ``inline_points`` from the
+    embedded series of steam pages (status below 400); ``points`` are the
+    JSON points, falling back to the embedded series for steam.  Layout
+    elements are typed as rows and regrouped per response (one exchange
+    keyed by response id, moving element values but never bodies).  Keeps
+    response_id, run_id, source, item_id, attempt, url, status_code and
+    captured_at.
+    """
+    typed = _element_rows(responses, lambda points: points)
     point = F.struct(
         F.col("position").cast("int").alias("position"),
         F.col("timestamp_utc").alias("timestamp_utc"),
@@ -400,7 +445,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         F.col("currency").alias("currency"),
     )
     aggs = [F.first("_inline", ignorenulls=True).alias("inline_points")]
-    for k in range(len(arrays)):
+    for k in LAYOUT_SLOTS:
         here = (F.col("slot") == k) & F.col("element").isNotNull()
         aggs += [
             F.count_if(here).alias(f"_n{k}"),
@@ -409,13 +454,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         ]
     grouped = typed.groupBy("response_id", *_RESPONSE_KEEP).agg(*aggs)
     chosen = None
-    for k in range(len(arrays)):
-        matched = (F.col(f"_n{k}") > 0) & F.col(f"_ok{k}")
+    for k in LAYOUT_SLOTS:
+        matched =(F.col(f"_n{k}") > 0) & F.col(f"_ok{k}")
         value = F.col(f"_pts{k}")
         chosen = F.when(matched, value) if chosen is None else chosen.when(matched, value)
     out = grouped.withColumn("json_points", chosen)
     out = out.withColumn(
         "points",
-        F.coalesce(F.col("json_points"), F.when(F.col("source").isin(*inline_sources), F.col("inline_points"))),
+        F.coalesce("json_points", "inline_points"),
     )
     return out.select("response_id", *_RESPONSE_KEEP, "json_points", "inline_points", "points")

@@ -70,3 +70,12 @@ def test_build_jobs(spark):
         (3, "buff163", "p1", "goods_id", "market_hash_name", "W | P1", False, "no-response"),
         (4, "buff163", "p2", "goods_id", "market_hash_name", "W | P2", False, "connector-http-error"),
     ]
+
+
+def test_an_item_listed_twice_is_one_job(spark):
+    """The first target of an item makes its job; a limit counts targets, not jobs."""
+    files = spark.createDataFrame([(1, "a.json", "json", at(1), catalog(["p1", "p2", "p1", "p3"]))], FILES)
+    runs = spark.createDataFrame([("r1", at(2), 3, ["steam"]), ("r2", at(2), 500, ["steam"])], RUNS)
+    outcomes = spark.createDataFrame([], "run_id STRING, source STRING, item_id STRING, success BOOLEAN, reason STRING")
+    jobs = T.build_jobs(runs, O.normalize_sources(runs), T.catalog_as_of(runs, files), T.build_targets(read_catalog(files)), outcomes)
+    assert sorted((r.run_id, r.job_seq, r.item_id) for r in jobs.collect()) == [("r1", 1, "p1"), ("r1", 2, "p2"), ("r2", 1, "p1"), ("r2", 2, "p2"), ("r2", 3, "p3")]

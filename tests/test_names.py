@@ -144,3 +144,11 @@ def test_normalize_listing_values(spark):
     assert (r.weapon_name, r.skin_name, r.wear, r.object_type, r.source) == ("AWP", "Asiimov", "Field-Tested", "weapon", "csfloat")
     r = got[1]
     assert (r.market_hash_name, r.item_name, r.object_type, r.sample_price) == ("Graffiti | Smile", "Graffiti | Smile", "graffiti", None)
+
+
+def test_empty_name_parts_count_as_missing(spark):
+    names = ["| Redline (Field-Tested)", "AK-47 | (Field-Tested)", "AK-47 | Redline (Field-Tested)", "!!! | Redline"]
+    rows = L.assign_item_ids(listing_table(spark, [{"item": {"market_hash_name": n, "item_name": "Spare Name", "type_name": "Rifle"}} for n in names]))
+    assert {i: (r.canonical_item_id, r.error) for i, r in by_pos(rows).items()} == {
+        0: ("spare_name__redline__field_tested", None), 1: ("ak_47__spare_name__field_tested", None), 2: ("ak_47__redline__field_tested", None), 3: (None, "empty_slug"),
+    }
