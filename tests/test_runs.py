@@ -182,3 +182,12 @@ def test_late_attempt_replaces_streamed_history(spark, tmp_path):
     unusable = {"prices": [{"timestamp": 1_700_000_000, "price": 0}]}
     assert arrive(resp(1, "steam", "a", 2, 200, good), resp(2, "steam", "a", 1, 200, good, run="run-b")) == [("run-a", 2.0), ("run-b", 2.0)]
     assert arrive(resp(3, "steam", "a", 1, 200, unusable)) == [("run-b", 2.0)]
+
+
+def test_counted_responses_match_parsed_points(spark, data_dir):
+    captured = spark.read.parquet(f"{data_dir}/sf0.001/price_responses.parquet")
+    columns = ["response_id", "success", "reason", "point_count", "first_point_at", "last_point_at"]
+    parsed = O.judged_responses(S.parse_responses(captured)).select(columns)
+    counted = S.summarize_responses(captured, O.usable_price)
+    counted = O.with_verdict(counted, counted["parsed_count"]).select(columns)
+    assert sorted(map(str, counted.collect())) == sorted(map(str, parsed.collect()))
