@@ -129,7 +129,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical catalog from the newest usable dump of each source."""
+    """Canonical catalog from the newest dump of each source that holds listings."""
     return C.catalog_from_pages(pages(spark, root))
 
 
