@@ -31,21 +31,6 @@ BANDS = REGISTERS // BAND_ROWS
 TILE_ROWS = 1000
 #: Standard errors by which an estimate may fall short of the threshold and still be checked.
 MARGIN = 6.0
-#: Distinct words whose hashes a Python worker keeps.
-KEPT_WORDS = 1 << 19
-
-
-class _WordHashes(dict):
-    """Word hashes, filled on first use and emptied when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -53,7 +38,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = words_of(text)
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
