@@ -6,10 +6,9 @@ form their own group and text is compared exactly.
 
 Scale notes.  Deduplication keeps the first row of each observation key with a
 ranked window; Spark plans it with a map-side group limit, so a key repeated
-millions of times is cut down before the shuffle.  Exact quartiles use the
-``percentile`` aggregate, which keeps a count per distinct price and merges
-partial results, so a very large series costs memory in proportion to its
-distinct prices rather than its rows.  Fences come back to the rows through an
+millions of times is cut down before the shuffle.  Exact quartiles come from
+running counts of equal prices, so the rows of one very large series spread over
+tasks by price.  Fences come back to the rows through an
 equi-join on the series key; adaptive execution broadcasts the fence table
 when its measured size is small and splits skewed partitions otherwise.
 """
@@ -245,6 +244,38 @@ def _check_whisker(whisker_width: float) -> None:
         raise ValueError("whisker_width must be a non-negative number")
 
 
+def series_quartiles(df: DataFrame, keys: Sequence[str], price: Column) -> DataFrame:
+    """Exact first and third quartile (``q1``, ``q3``) of each series, equal to ``percentile``.
+
+    Equal prices are counted first, which spreads a long series over tasks by
+    price. Its quartiles are then read off the running counts, with one row for
+    each different price; those rows can spill, so no task must hold them all.
+    A series without prices has null quartiles.
+    """
+    names = [f"_k{i}" for i in range(len(keys))]
+    prices = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)], price.alias("_p"))
+    series = Window.partitionBy(*names)
+    counts = (
+        prices.groupBy(*names, "_p")
+        .agg(F.count("_p").alias("_n"))
+        .withColumn("_reached", F.sum("_n").over(series.orderBy("_p")))
+        .withColumn("_last", F.sum("_n").over(series) - 1)
+    )
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_reached") > rank, F.col("_p")))
+
+    def quartile(share: float) -> Column:
+        """Between the prices at the two ranks (from 0) around the quartile's place."""
+        place = F.col("_last") * share
+        part = F.max(place - F.floor(place))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    found = counts.groupBy(*names).agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    return found.select(*[F.col(n).alias(k) for n, k in zip(names, keys, strict=True)], "q1", "q3")
+
+
 def series_fences(
     df: DataFrame,
     keys: Sequence[str] = SERIES_KEY,
@@ -257,16 +288,13 @@ def series_fences(
     """
     _check_whisker(whisker_width)
     keys = column_list(df, keys, "series_fences")
-    p = _nan_to_null(F.col(price_column).cast("double"))
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    q = grouped.agg(F.percentile(p, [0.25, 0.75]).alias("_q"))
-    q1 = F.col("_q")[0]
-    q3 = F.col("_q")[1]
+    q = series_quartiles(df, keys, _nan_to_null(F.col(price_column).cast("double")))
+    q1, q3 = F.col("q1"), F.col("q3")
     w = F.lit(float(whisker_width))
     return q.select(
         *keys,
-        q1.alias("q1"),
-        q3.alias("q3"),
+        q1,
+        q3,
         _nan_to_null(q1 - w * (q3 - q1)).alias("lower_fence"),
         _nan_to_null(q3 + w * (q3 - q1)).alias("upper_fence"),
     )
