@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 
 from marketlake.operators import outcomes as O
 from marketlake.plans import outputs
@@ -46,5 +47,5 @@ def test_extracted_history_is_stored_once(spark, data_dir, tmp_path):
     assert again.count() == first > 0
     assert again.groupBy("layer", "response_id", "position").count().where("count > 1").isEmpty()
     assert again.where("layer = 'raw' and object_type is not null").count() > 0
-    shards = glob.glob(f"{tmp_path}/curated_shards/version=*/**/*.json", recursive=True)
-    assert shards and all(sum(1 for _ in open(s)) <= 2000 for s in shards)
+    shards = glob.glob(f"{tmp_path}/curated_shards/version=*/**/*.json.gz", recursive=True)
+    assert shards and all(sum(1 for _ in gzip.open(s)) <= 2000 for s in shards)
