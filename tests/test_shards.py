@@ -10,6 +10,7 @@ import tempfile
 
 from marketlake.operators import history as H
 from marketlake.operators.partitions import STORED_HISTORY_COLUMNS, add_partition_columns
+from marketlake.plans import outputs
 from marketlake.sinks import writers as W
 
 OBS = (
@@ -48,3 +49,15 @@ def test_shard_files(spark):
     stored = W.history_for_storage(numbered.drop("position"))
     back = W.restore_history(W.read_history_shards(spark, path, stored.schema))
     assert sorted(r.seq for r in back.collect()) == list(range(23))
+
+
+def test_a_run_fills_its_files(spark, tmp_path):
+    """Runs whose rows alternate in time share the numbering, but each has no more files than its rows need."""
+    rows = [(f"run{i % 4}", i, T0 + dt.timedelta(hours=i), "steam", "item", 1.0, "USD", "listing", None, None, "Key", None, None, T0) for i in range(24)]
+    spark.createDataFrame(rows, OBS).write.parquet(f"{tmp_path}/price_observations.parquet")
+    runs = spark.createDataFrame([(f"run{i}", T0) for i in range(4)], "run_id STRING, started_at_utc TIMESTAMP")
+    runs.write.parquet(f"{tmp_path}/extraction_runs.parquet")
+    found = outputs.write_history_shards(spark, str(tmp_path), rows_per_shard=4)
+    assert sorted((r["seq"], r["shard"]) for r in found.collect()) == [(i, i // 4 + 1) for i in range(24)]
+    files = found.inputFiles()
+    assert len(files) == 8 and all(sum(1 for _ in open(f.removeprefix("file://"))) <= 4 for f in files)
