@@ -1,9 +1,9 @@
 """Score texts with a language model, beside a word-frequency model.
 
 Word counts of all training texts are gathered first. They give the base score
-and the corpus frequency of every subword. The attention model learns from a
-bounded sample, and then from a fixed part of all training texts: tasks train
-copies of it on their share of the texts, and the copies are averaged. Shares are
+and the corpus frequency of every subword. The attention model is fitted to a few
+texts first, and then learns from every training text: tasks train copies of it
+on their share of the texts, and the copies are averaged. Shares are
 formed by hashes, so scores don't depend on how the table is partitioned. The
 model then scores every whole text.
 """
@@ -32,7 +32,7 @@ COUNTED_WORDS, KEPT_WORDS = 1 << 17, 1 << 18
 #: Words of text, about, that the attention model starts from.
 FIRST_WORDS = 600_000
 #: The part of all training texts that it learns from afterwards, the words of a share, and the learning rate.
-LEARNT_PART, SHARE_WORDS, SHARE_RATE = 1 / 32, 300_000, 0.002
+LEARNT_PART, SHARE_WORDS, SHARE_RATE = 1.0, 300_000, 0.002
 #: Pieces in which the weights of all shares are averaged.
 PIECES = 64
 
