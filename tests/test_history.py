@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import history as H
+from marketlake.session import freed_shuffles
 
 SCHEMA = (
     "run_id STRING, seq BIGINT, timestamp_utc TIMESTAMP, source STRING, canonical_item_id STRING, price DOUBLE, "
@@ -125,3 +127,28 @@ def test_shards_bounded(spark):
     ordered = sorted(out, key=lambda r: (r.timestamp_utc, r.canonical_item_id, r.seq))
     assert [r.position for r in ordered] == positions
     assert all(r.shard == (r.position - 1) // 4 + 1 for r in out)
+
+
+def test_short_series_are_curated_in_one_shuffle(spark):
+    rows = [row(n, n % 20, float(10 + n % 7 + 300 * (n % 19 == 0)), item=f"item-{n % 2}") for n in range(200)]
+    placed, keys = frame(spark, rows).repartition("run_id", "source"), ("run_id", *H.SERIES_KEY)
+    short = H.curate_history(placed, keys, ("run_id", *H.OBSERVATION_KEY), short_series=True).curated
+    plan = short._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    long = H.curate_history(placed, keys, ("run_id", *H.OBSERVATION_KEY)).curated
+    assert sorted(short.collect()) == sorted(long.collect()) and short.where("price > 300").count() == 0
+
+
+def test_shuffle_files_are_freed_after_each_job(spark, tmp_path):
+    def files():
+        return {f.getPath() for f in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles())}
+
+    disk = spark._jsparkSession.sparkContext().env().blockManager().diskBlockManager()
+    before = files()
+    with freed_shuffles(spark):
+        spark.range(1000).repartition("id").write.parquet(str(tmp_path / "rows"))
+    for _ in range(50):
+        if not (left := files() - before):
+            break
+        time.sleep(0.2)
+    assert not left and spark.read.parquet(str(tmp_path / "rows")).count() == 1000
