@@ -78,26 +78,33 @@ class AttentionModel:
         softmax(attention)
         return placed, q, k, v, attention, np.concatenate([x, attention @ v], -1).reshape(-1, 2 * WIDTH)
 
-    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
-        """Class and member of each target, and the places of each class that occurs."""
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Class of each target; an order that sorts targets by class, their members in that order, and the part of each class that occurs."""
         kind, member = np.divmod(self.output[targets].ravel(), MEMBERS)
         order, ends = np.argsort(kind, kind="stable"), np.cumsum(np.bincount(kind, minlength=CLASSES))
-        return kind, member, [(c, rows) for c, rows in enumerate(np.split(order, ends[:-1])) if len(rows)]
+        return kind, order, member[order], [(c, slice(start, end)) for c, (start, end) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if end > start]
+
+    def _members(self, read: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
+        """Outputs within the classes, for rows sorted by class."""
+        outputs = np.empty((len(read), MEMBERS), np.float32)
+        for c, rows in classes:
+            np.matmul(read[rows], self.weights["member"][c], out=outputs[rows])
+            outputs[rows] += self.weights["member_bias"][c]
+        return outputs
 
     def log_probabilities(self, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target after the ids up to its place."""
         w, read = self.weights, self._read(ids)[-1]
-        kind, member, classes = self._by_class(targets)
+        kind, order, member, classes = self._by_class(targets)
         found = _log_share(read @ w["class"] + w["class_bias"], kind)
-        for c, rows in classes:
-            found[rows] += _log_share(read[rows] @ w["member"][c] + w["member_bias"][c], member[rows])
+        found[order] += _log_share(self._members(read[order], classes), member)
         return found.reshape(targets.shape) + self.log_share[targets]
 
     def _gradients(self, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The ids that occur, and the gradients of all weights; for the inputs, only those of these ids."""
         w = self.weights
         placed, q, k, v, attention, read = self._read(ids)
-        kind, member, classes = self._by_class(targets)
+        kind, order, member, classes = self._by_class(targets)
 
         def missed(outputs: np.ndarray, right: np.ndarray) -> np.ndarray:
             softmax(outputs)[np.arange(len(right)), right] -= 1
@@ -105,10 +112,12 @@ class AttentionModel:
 
         d_class = missed(read @ w["class"] + w["class_bias"], kind)
         d_read, d_member, d_bias = d_class @ w["class"].T, np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
+        by_class, d_sorted = read[order], np.empty_like(read)
+        d_out = missed(self._members(by_class, classes), member)
         for c, rows in classes:
-            d_out = missed(read[rows] @ w["member"][c] + w["member_bias"][c], member[rows])
-            d_read[rows] += d_out @ w["member"][c].T
-            d_member[c], d_bias[c] = read[rows].T @ d_out, d_out.sum(0)
+            np.matmul(d_out[rows], w["member"][c].T, out=d_sorted[rows])
+            d_member[c], d_bias[c] = by_class[rows].T @ d_out[rows], d_out[rows].sum(0)
+        d_read[order] += d_sorted
         d_x, d_mixed = np.split(d_read.reshape(*ids.shape, -1), 2, -1)
         d_attention = d_mixed @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))

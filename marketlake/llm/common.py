@@ -49,12 +49,13 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-def in_groups(df: DataFrame, key: str, each: Callable[[pd.DataFrame], Iterable[pd.DataFrame]], schema: str) -> DataFrame:
+def in_groups(df: DataFrame, key: str, each: Callable[[pd.DataFrame], Iterable[pd.DataFrame]], schema: str, groups: int | None = None) -> DataFrame:
     """Apply ``each`` to all rows of a key together.
 
     Rows are dealt and sorted by key, and groups are cut out of the stream of
     batches. Millions of small groups cost one Python call each, not one Arrow
-    exchange each. Memory: one group.
+    exchange each. Memory: one group. If keys are the numbers below ``groups``,
+    each group gets a task of its own.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +76,8 @@ def in_groups(df: DataFrame, key: str, each: Callable[[pd.DataFrame], Iterable[p
         if held:
             yield from each(pd.concat(held, ignore_index=True))
 
-    return df.repartition(key).sortWithinPartitions(key).mapInPandas(run, schema)
+    dealt = df.repartitionById(groups, key) if groups else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInPandas(run, schema)
 
 
 def in_tiles(df: DataFrame, group: str, size: str, row_id: str, tile_rows: int) -> DataFrame:

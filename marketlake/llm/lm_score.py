@@ -33,6 +33,8 @@ COUNTED_WORDS, KEPT_WORDS = 1 << 17, 1 << 18
 FIRST_WORDS = 600_000
 #: The part of all training texts that it learns from afterwards, the words of a share, and the learning rate.
 LEARNT_PART, SHARE_WORDS, SHARE_RATE = 1.0, 300_000, 0.002
+#: Shares that one task learns from in turn. It adds up their weights, so that a set of weights is shuffled for each task only.
+TASK_SHARES = 6
 #: Pieces in which the weights of all shares are averaged.
 PIECES = 64
 
@@ -112,25 +114,30 @@ def _subword_counts(words: DataFrame, vocabulary: Encoding) -> np.ndarray:
     return counts
 
 
-def train_in_shares(model: AttentionModel, texts: DataFrame, vocabulary: Encoding, numbers: np.ndarray, rate: float | None) -> AttentionModel:
+def train_in_shares(model: AttentionModel, texts: DataFrame, vocabulary: Encoding, numbers: np.ndarray, rate: float | None, shares: int = 1) -> AttentionModel:
     """Train a copy of the model on each ``share`` of the texts, and average the copies by their numbers of windows.
 
-    Without ``rate`` the model is fitted anew. The average is taken in pieces by
-    Spark, so the driver receives one set of weights.
+    Shares are numbered from 0 to ``shares`` - 1. Without ``rate`` the model is
+    fitted anew. Tasks average the copies of their own shares first, and Spark
+    averages these in pieces, so the driver receives one set of weights.
     """
     start = texts.sparkSession.sparkContext.broadcast((model, vocabulary, numbers))
 
     def learn(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         model, vocabulary, numbers = start.value
-        own, subwords, share = model.with_weights(model.packed()), Subwords(vocabulary, numbers), int(frame["share"].iloc[0])
-        texts = [subwords.text(words_of(text)) for text in frame.sort_values(["place", "text"])["text"]]
-        ids = np.concatenate([x for text in texts for x in ([0], text)] + [np.zeros(WINDOW + 1)]).astype(np.int64)
-        windows = ids[: len(ids) // (WINDOW + 1) * (WINDOW + 1)].reshape(-1, WINDOW + 1)
-        if rate is None:
-            own.train(windows)
-        else:
-            own.train_on(windows, rate, share)
-        yield pd.DataFrame({"piece": range(PIECES), "share": share, "n": len(windows), "weights": [x.tobytes() for x in np.array_split(own.packed(), PIECES)]})
+        subwords, total, n = Subwords(vocabulary, numbers), 0, 0
+        for share, rows in frame.groupby("share"):
+            own = model.with_weights(model.packed())
+            texts = [subwords.text(words_of(text)) for text in rows.sort_values(["place", "text"])["text"]]
+            ids = np.concatenate([x for text in texts for x in ([0], text)] + [np.zeros(WINDOW + 1)]).astype(np.int64)
+            windows = ids[: len(ids) // (WINDOW + 1) * (WINDOW + 1)].reshape(-1, WINDOW + 1)
+            if rate is None:
+                own.train(windows)
+            else:
+                own.train_on(windows, rate, int(share))
+            total, n = total + len(windows) * own.packed().astype(float), n + len(windows)
+        mean = (total / n).astype(np.float32)
+        yield pd.DataFrame({"piece": range(PIECES), "task": frame["task"].iloc[0], "n": n, "weights": [x.tobytes() for x in np.array_split(mean, PIECES)]})
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
@@ -141,10 +148,11 @@ def train_in_shares(model: AttentionModel, texts: DataFrame, vocabulary: Encodin
                 total[piece] += n
         yield pd.DataFrame({"piece": list(sums), "weights": [(x / total[piece]).astype(np.float32).tobytes() for piece, x in sums.items()]})
 
-    placed = texts.select("share", F.xxhash64("text").alias("place"), F.coalesce("text", F.lit("")).alias("text"))
-    copies = in_groups(placed, "share", learn, "piece int, share int, n long, weights binary")
-    # Sorted by share, so that sums are rounded alike in each run.
-    means = copies.repartition("piece").sortWithinPartitions("piece", "share").mapInPandas(add, "piece int, weights binary").collect()
+    task = F.floor(F.col("share") / TASK_SHARES).cast("int").alias("task")
+    placed = texts.select("share", task, F.xxhash64("text").alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    copies = in_groups(placed, "task", learn, "piece int, task int, n long, weights binary", -(-shares // TASK_SHARES))
+    # Sorted by task, so that sums are rounded alike in each run.
+    means = copies.repartition("piece").sortWithinPartitions("piece", "task").mapInPandas(add, "piece int, weights binary").collect()
     return model.with_weights(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(means, key=lambda r: r["piece"])])) if means else model
 
 
@@ -179,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str | None = None
     model = train_in_shares(model, first, rules, numbers, None)
     shares = max(1, round(total * LEARNT_PART / SHARE_WORDS))
     others = training.where(place >= 1 - LEARNT_PART).withColumn("share", F.floor((1 - place) / LEARNT_PART * shares).cast("int"))
-    model = train_in_shares(model, others, rules, numbers, SHARE_RATE)
+    model = train_in_shares(model, others, rules, numbers, SHARE_RATE, shares)
     shared = spark.sparkContext.broadcast((model, numbers, frequent, rules))  # bounded by the vocabulary and HELD_WORDS
 
     def term(n: float) -> float:
