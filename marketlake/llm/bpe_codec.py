@@ -13,6 +13,7 @@ import codecs
 import hashlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +48,17 @@ def sufficient_lookahead(bpe: ByteBpe) -> int:
 
 def _merge(piece: bytes, bpe: ByteBpe) -> list[int]:
     """Merge a short stretch: the lowest and then leftmost pair, until no rule fits."""
-    find, none = bpe.merges.get, 1 << 64
-    symbols = [bpe.first_ids[b] for b in piece]
-    pairs = [find(a << 32 | b, none) for a, b in zip(symbols, symbols[1:], strict=False)]
+    after, none = bpe.after, 1 << 64
+    symbols = [*map(bpe.first_ids.__getitem__, piece), -1]
+    pairs = [after[a].get(b, none) for a, b in pairwise(symbols)]
     while pairs and (merge := min(pairs)) < none:
-        i, whole = pairs.index(merge), merge & 0xFFFFFFFF
-        symbols[i : i + 2] = [whole]
-        del pairs[i]
-        if i < len(pairs):
-            pairs[i] = find(whole << 32 | symbols[i + 1], none)
+        i = pairs.index(merge)
+        symbols[i] = whole = merge & 0xFFFFFFFF
+        del symbols[i + 1], pairs[i]
+        pairs[i] = after[whole].get(symbols[i + 1], none)
         if i:
-            pairs[i - 1] = find(symbols[i - 1] << 32 | whole, none)
+            pairs[i - 1] = after[symbols[i - 1]].get(whole, none)
+    symbols.pop()
     return symbols
 
 
@@ -87,16 +88,17 @@ def decode_stream(ids: Iterable[int], bpe: ByteBpe) -> Iterator[str]:
 
 
 class _Codes(dict):
-    """Ids of short texts as packed bytes, filled on first use and emptied when full."""
+    """Ids of short texts as packed bytes, filled on first use. When it is full, texts not used for long leave."""
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, text: str) -> bytes:
-        codes = self.encode(text)
+        codes = self.older.pop(text, None) or self.encode(text)
         if len(text) <= KEPT_LENGTH:
-            if len(self) >= KEPT_CODES:
+            if len(self) >= KEPT_CODES // 2:
+                self.older = dict(self)
                 self.clear()
             self[text] = codes
         return codes
@@ -110,7 +112,8 @@ def encoder(bpe: ByteBpe) -> Callable[[str], Iterator[bytes]]:
         return (piece[k : k + lookahead].encode("utf-8", "replace") for k in range(0, len(piece), lookahead))
 
     def coded(piece: str) -> bytes:
-        return array("I", encode_piece(parts(piece), bpe, lookahead)).tobytes()
+        whole = len(piece) <= lookahead // 2  # at most 4 bytes a character: all of it is in sight at once
+        return array("I", _merge(piece.encode("utf-8", "replace"), bpe) if whole else encode_piece(parts(piece), bpe, lookahead)).tobytes()
 
     def of_chunk(chunk: str) -> bytes:
         found = pieces(chunk)

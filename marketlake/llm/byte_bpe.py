@@ -64,6 +64,18 @@ class ByteBpe:
             made.add(whole)
             self.merges[pair[0] << 32 | pair[1]] = rank << 32 | whole
 
+    @cached_property
+    def after(self) -> list[dict[int, int]]:
+        """For each symbol, the merges with what may follow it; -1 follows the last one and never merges."""
+        none: dict[int, int] = {}
+        found = [none] * (max(self.token_bytes) + 1)
+        for pair, merge in self.merges.items():
+            left = pair >> 32
+            if found[left] is none:
+                found[left] = {}
+            found[left][pair & 0xFFFFFFFF] = merge
+        return found
+
     @cached_property
     def _special_split(self) -> regex.Pattern | None:
         longest_first = sorted(self.special, key=len, reverse=True)

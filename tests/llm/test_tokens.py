@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from marketlake.llm import bpe_codec
 from marketlake.llm.bpe_codec import decode_stream, encode_documents, encode_piece, sufficient_lookahead
 from marketlake.llm.byte_bpe import ByteBpe, default_file
 from marketlake.llm.token_count import count_tokens
@@ -52,5 +53,15 @@ def test_decoding_round_trip_and_broken_characters():
     assert "".join(decode_stream([bpe.first_ids[b] for b in data[:-1]], bpe)) == "né�"
 
 
+def test_frequent_words_are_merged_once(monkeypatch):
+    merged, merge = [], bpe_codec._merge
+    monkeypatch.setattr(bpe_codec, "KEPT_CODES", 8)
+    monkeypatch.setattr(bpe_codec, "_merge", lambda piece, bpe: merged.append(piece) or merge(piece, bpe))
+    encode = bpe_codec.encoder(ByteBpe(default_file()))
+    for k in range(100):
+        list(encode(f" the rare{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10]}"))
+    assert merged.count(b" the") == 1 and len(merged) == 101
+
+
 def test_no_rows(documents):
     assert count_tokens(documents([])).count() == encode_documents(documents([])).count() == 0
