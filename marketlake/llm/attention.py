@@ -24,18 +24,33 @@ STEPS, READINGS, BATCH, RATE = 1200, 8, 64, 0.02
 SCORED = 128
 
 
+def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exp of each row, and its sum. Rows are shifted, in place, only if exp would leave the range of numbers."""
+    for _ in range(2):
+        with np.errstate(over="ignore"):
+            found = np.exp(x)
+        total = found @ np.ones(x.shape[-1], x.dtype)  # much faster than a sum over short rows
+        if total.min() > 1e-30 and total.max() < 1e30:
+            break
+        x -= x.max(-1, keepdims=True)
+    return found, total
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+    found, total = _exp(x)
+    found *= (1 / total)[:, None]
+    return found
 
 
 def _log_share(outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log of the softmax of each row at its chosen place."""
-    outputs -= outputs.max(-1, keepdims=True)
-    found = outputs[np.arange(len(chosen)), chosen]
-    return found - np.log(np.exp(outputs, out=outputs).sum(-1))
+    total = _exp(outputs)[1]
+    return outputs[np.arange(len(chosen)), chosen] - np.log(total)
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of numbers from 0; small types sort in one pass."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
 
 
 @dataclass
@@ -70,18 +85,18 @@ class AttentionModel:
     def _read(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """What the model knows at each place: the id there, and what attention gathers from those before it."""
         w = self.weights
-        x = w["embed"][ids]
+        x = w["embed"].take(ids, 0)
         placed = x + w["place"][: ids.shape[1]]
         q, k, v = np.split(placed @ w["look"], 3, -1)
         attention = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
         attention += np.triu(np.full(attention.shape[1:], -1e9, np.float32), 1)
-        softmax(attention)
+        attention = softmax(attention.reshape(-1, ids.shape[1])).reshape(attention.shape)
         return placed, q, k, v, attention, np.concatenate([x, attention @ v], -1).reshape(-1, 2 * WIDTH)
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
         """Class of each target; an order that sorts targets by class, their members in that order, and the part of each class that occurs."""
         kind, member = np.divmod(self.output[targets].ravel(), MEMBERS)
-        order, ends = np.argsort(kind, kind="stable"), np.cumsum(np.bincount(kind, minlength=CLASSES))
+        order, ends = _order(kind), np.cumsum(np.bincount(kind, minlength=CLASSES))
         return kind, order, member[order], [(c, slice(start, end)) for c, (start, end) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if end > start]
 
     def _members(self, read: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
@@ -107,25 +122,33 @@ class AttentionModel:
         kind, order, member, classes = self._by_class(targets)
 
         def missed(outputs: np.ndarray, right: np.ndarray) -> np.ndarray:
-            softmax(outputs)[np.arange(len(right)), right] -= 1
-            return outputs / np.float32(targets.size)
+            shares = softmax(outputs)
+            shares[np.arange(len(right)), right] -= 1
+            shares *= np.float32(1 / targets.size)
+            return shares
 
         d_class = missed(read @ w["class"] + w["class_bias"], kind)
         d_read, d_member, d_bias = d_class @ w["class"].T, np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-        by_class, d_sorted = read[order], np.empty_like(read)
+        by_class, d_sorted, back = read.take(order, 0), np.empty_like(read), np.empty_like(order)
         d_out = missed(self._members(by_class, classes), member)
         for c, rows in classes:
             np.matmul(d_out[rows], w["member"][c].T, out=d_sorted[rows])
-            d_member[c], d_bias[c] = by_class[rows].T @ d_out[rows], d_out[rows].sum(0)
-        d_read[order] += d_sorted
+            np.matmul(by_class[rows].T, d_out[rows], out=d_member[c])
+        d_bias[[c for c, _ in classes]] = np.add.reduceat(d_out, [rows.start for _, rows in classes])
+        back[order] = np.arange(len(order))
+        d_read += d_sorted.take(back, 0)
         d_x, d_mixed = np.split(d_read.reshape(*ids.shape, -1), 2, -1)
-        d_attention = d_mixed @ v.transpose(0, 2, 1)
-        d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
+        d_scores = d_mixed @ v.transpose(0, 2, 1)
+        # Each row's sum of attention times its gradient, from the shorter rows that attention gathered.
+        d_scores -= ((d_read[:, WIDTH:] * read[:, WIDTH:]) @ np.ones(WIDTH, np.float32)).reshape(*ids.shape, 1)
+        d_scores *= attention
+        d_scores *= np.float32(1 / np.sqrt(WIDTH))
         d_look = np.concatenate([d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed], -1)
         d_placed = d_look @ w["look"].T
-        used, places = np.unique(ids, return_inverse=True)
-        d_embed = np.zeros((len(used), WIDTH), np.float32)
-        np.add.at(d_embed, places.reshape(ids.shape), d_placed + d_x)
+        by_id = _order(ids.ravel())
+        used = ids.ravel()[by_id]
+        first = np.flatnonzero(np.diff(used, prepend=-1))
+        used, d_embed = used[first], np.add.reduceat((d_placed + d_x).reshape(-1, WIDTH).take(by_id, 0), first)
         return used, {
             "embed": d_embed, "place": d_placed.sum(0), "look": placed.reshape(-1, WIDTH).T @ d_look.reshape(-1, 3 * WIDTH),
             "class": read.T @ d_class, "class_bias": d_class.sum(0), "member": d_member, "member_bias": d_bias,
@@ -135,13 +158,15 @@ class AttentionModel:
         """Take a step by Adam for each batch of windows, at its rate."""
         mean, square = ({n: np.zeros_like(x) for n, x in self.weights.items()} for _ in range(2))
         for step, (batch, rate) in enumerate(batches, 1):
-            rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            rate = float(rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
             used, gradients = self._gradients(batch[:, :-1], batch[:, 1:])
             for name, gradient in gradients.items():
                 rows = used if name == "embed" else slice(None)
-                mean[name][rows] += 0.1 * (gradient - mean[name][rows])
-                square[name][rows] += 0.01 * (gradient * gradient - square[name][rows])
-                self.weights[name][rows] -= (rate * mean[name][rows] / (np.sqrt(square[name][rows]) + 1e-8)).astype(np.float32)
+                m, s = mean[name][rows], square[name][rows]
+                m += 0.1 * (gradient - m)
+                s += 0.01 * (gradient * gradient - s)
+                mean[name][rows], square[name][rows] = m, s
+                self.weights[name][rows] -= rate * m / (np.sqrt(s) + 1e-8)
 
     def train(self, windows: np.ndarray, seed: int = 0) -> None:
         """Fit new weights to windows of ``WINDOW + 1`` ids, drawn at random."""
